@@ -20,7 +20,7 @@ def delivery_date(path: Column | str) -> Column:
     """Date named by a delivery's file name; null if not a delivery."""
     p = _col(path)
     return F.when(p.rlike(DELIVERY_PATH),
-                  F.try_to_date(F.regexp_extract(p, DELIVERY_PATH, 3), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.regexp_extract(p, DELIVERY_PATH, 3), "yyyy-MM-dd"))
 
 
 def delivery_region(path: Column | str) -> Column:
