@@ -255,3 +255,79 @@ def run_append_region_day_counts(spark: SparkSession, base_dir: str) -> DataFram
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (date date, region string, user_id bigint, "
               f"count bigint) USING parquet LOCATION '{folder}/table'")
     return append_region_day_counts(_lines(spark, base_dir), table, *APPEND_SLICE)
+
+
+# --- DuckDB statements of the same results, over ``call_lines``/``drop_files`` -
+
+_DELIVERY = r"^(.*/)?([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+
+# Parsed delivery lines of every file date.
+DELIVERY_LINES_SQL = f"""
+WITH d AS (
+  SELECT *, try_strptime(regexp_extract(path, '{_DELIVERY}', 3), '%Y-%m-%d')::DATE AS d
+  FROM call_lines WHERE regexp_matches(path, '{_DELIVERY}'))
+SELECT path, line_no, regexp_extract(path, '{_DELIVERY}', 2) AS region, d AS date,
+       CASE WHEN regexp_full_match(trim(user_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(user_id) AS BIGINT) END
+         AS user_id,
+       trim(call_region) AS call_region,
+       CASE WHEN regexp_full_match(trim(call_time), '[+-]?[0-9]+') THEN TRY_CAST(trim(call_time) AS INT) END
+         AS call_time
+FROM d WHERE d IS NOT NULL
+  AND regexp_full_match(trim(user_id), '[+-]?[0-9]+') AND TRY_CAST(trim(user_id) AS BIGINT) IS NOT NULL
+"""
+
+READ_REGION_DROPS_SQL = f"""
+SELECT * FROM ({DELIVERY_LINES_SQL})
+WHERE date >= DATE '2023-10-01' AND date < DATE '2023-12-01'
+"""
+
+CALL_LINE_REJECTS_SQL = """
+SELECT * FROM call_lines
+WHERE NOT coalesce(regexp_full_match(trim(user_id), '[+-]?[0-9]+')
+                   AND TRY_CAST(trim(user_id) AS BIGINT) IS NOT NULL, false)
+"""
+
+REGION_USER_COUNTS_SQL = f"""
+SELECT date, region, user_id, count(*) AS count FROM ({DELIVERY_LINES_SQL}) GROUP BY ALL
+"""
+
+USER_CALL_TIME_TOTALS_SQL = f"""
+SELECT user_id, count(*) AS calls, sum(call_time)::BIGINT AS total_call_time
+FROM ({DELIVERY_LINES_SQL}) GROUP BY ALL
+"""
+
+USER_FIELD_COUNTS_SQL = f"""
+SELECT user_id, count(*) FILTER (WHERE call_region <> '') AS call_region,
+       count(call_time) AS call_time
+FROM ({DELIVERY_LINES_SQL}) GROUP BY ALL
+"""
+
+CALL_TIME_SUMMARY_SQL = f"""
+SELECT count(*) AS calls, avg(call_time) AS mean_call_time FROM ({DELIVERY_LINES_SQL})
+"""
+
+REGION_DAILY_TOTALS_SQL = f"""
+SELECT date, region, count(*) AS calls, count(DISTINCT user_id) AS users,
+       sum(call_time)::BIGINT AS total_call_time
+FROM ({DELIVERY_LINES_SQL}) GROUP BY ALL
+"""
+
+# Delivered files of the landing listing.
+DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT *, try_strptime(regexp_extract(path, '{_DELIVERY}', 3), '%Y-%m-%d')::DATE AS d
+  FROM drop_files WHERE regexp_matches(path, '{_DELIVERY}'))
+SELECT path, regexp_extract(path, '{_DELIVERY}', 2) AS region, d AS date, size_bytes, modified_at
+FROM d WHERE d IS NOT NULL
+"""
+
+DROP_FILE_SIZES_SQL = f"SELECT path, region, date, size_bytes FROM ({DELIVERIES_SQL})"
+
+REGIONS_WITH_DATA_SQL = f"SELECT DISTINCT date, region FROM ({DELIVERIES_SQL}) WHERE size_bytes > 0"
+
+LATE_DROP_FILES_SQL = f"""
+SELECT path, region, date, modified_at,
+       (CAST(timezone('UTC', modified_at) AS DATE) - date)::INT AS days_late
+FROM ({DELIVERIES_SQL})
+WHERE (CAST(timezone('UTC', modified_at) AS DATE) - date) >= 2
+"""

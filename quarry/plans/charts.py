@@ -303,3 +303,100 @@ def run_track_features_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_yearly_track_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-year track statistics."""
     return yearly_track_stats(load_prepared(spark, base_dir))
+
+
+# --- DuckDB statements of the same results, over a view ``tracks`` -----------
+
+PREPARED_TRACKS_SQL = """
+SELECT *,
+  CASE WHEN regexp_full_match(substr(release_date, 1, 4), '[0-9]{4}')
+       THEN CAST(substr(release_date, 1, 4) AS INT) END AS release_year,
+  string_split(regexp_replace(artists, '[\\[\\]'']', '', 'g'), ', ') AS array_artist
+FROM tracks
+"""
+
+TRACK_ARTISTS_SQL = f"""
+SELECT name, popularity, danceability, energy, speechiness, acousticness, liveness, valence,
+       release_year, artists, unnest(array_artist) AS name_artist
+FROM ({PREPARED_TRACKS_SQL})
+"""
+
+YEARLY_CHART_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({PREPARED_TRACKS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY release_year ORDER BY popularity DESC NULLS LAST,
+                                   name ASC NULLS FIRST, artists ASC NULLS FIRST) AS pos FROM d)
+SELECT release_year, array_artist, unnest(array_artist) AS name_artist FROM r WHERE pos <= 100
+"""
+
+ARTIST_CHART_ENTRIES_SQL = f"""
+SELECT name_artist, count(*) AS count FROM ({YEARLY_CHART_SQL}) GROUP BY ALL
+"""
+
+ARTIST_CHART_ENTRIES_WITH_TIES_SQL = f"""
+WITH r AS (SELECT *, rank() OVER (PARTITION BY release_year ORDER BY popularity DESC) AS rk
+           FROM ({TRACK_ARTISTS_SQL}) WHERE popularity > 0)
+SELECT name_artist, count(*) AS count FROM r WHERE rk <= 100 GROUP BY ALL
+"""
+
+ARTIST_CHART_YEARS_SQL = f"""
+SELECT name_artist, count(DISTINCT coalesce(release_year, -2147483648)) AS count
+FROM ({YEARLY_CHART_SQL}) GROUP BY ALL
+"""
+
+# Distinct (artist, year) pairs of the chart with a known year.
+ARTIST_YEARS_SQL = f"""
+SELECT DISTINCT name_artist, release_year FROM ({YEARLY_CHART_SQL}) WHERE release_year IS NOT NULL
+"""
+
+ARTIST_CHART_RUNS_SQL = f"""
+WITH g AS (SELECT *, release_year - row_number() OVER (PARTITION BY name_artist ORDER BY release_year)
+             AS island FROM ({ARTIST_YEARS_SQL}))
+SELECT name_artist, min(release_year)::INT AS start_year, max(release_year)::INT AS end_year,
+       (max(release_year) - min(release_year) + 1)::INT AS years
+FROM g GROUP BY name_artist, island
+"""
+
+ARTIST_LONGEST_STREAK_SQL = f"""
+SELECT name_artist, max(years)::BIGINT AS cnt FROM ({ARTIST_CHART_RUNS_SQL}) GROUP BY ALL
+"""
+
+ARTIST_YEAR_GAPS_SQL = f"""
+SELECT name_artist, release_year,
+       lag(release_year) OVER (PARTITION BY name_artist ORDER BY release_year) AS prev_year,
+       (release_year - lag(release_year) OVER (PARTITION BY name_artist ORDER BY release_year))::INT AS gap
+FROM ({ARTIST_YEARS_SQL})
+"""
+
+ARTIST_CHART_YEAR_LISTS_SQL = f"""
+SELECT name_artist,
+       coalesce(list_sort(list_distinct(list(release_year) FILTER (WHERE release_year IS NOT NULL))),
+                []::INT[]) AS years
+FROM ({YEARLY_CHART_SQL}) GROUP BY ALL
+"""
+
+DISTINCT_TRACK_ARTISTS_SQL = f"SELECT DISTINCT * FROM ({TRACK_ARTISTS_SQL})"
+
+YEARLY_FEATURE_MEANS_SQL = f"""
+SELECT release_year,
+""" + ",\n".join(
+    f"  round(avg({f})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS {f}_mean" for f in AUDIO_FEATURES
+) + f"""
+FROM ({DISTINCT_TRACK_ARTISTS_SQL}) GROUP BY ALL
+"""
+
+TRACK_FEATURES_LONG_SQL = f"""
+SELECT name, name_artist, release_year, characteristic, val
+FROM ({DISTINCT_TRACK_ARTISTS_SQL})
+UNPIVOT INCLUDE NULLS (val FOR characteristic IN
+  (danceability, energy, speechiness, acousticness, liveness, valence))
+"""
+
+YEARLY_TRACK_STATS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM ({PREPARED_TRACKS_SQL})),
+s AS (SELECT release_year, count(*) AS tracks, avg(popularity) AS mean_popularity,
+             avg(explicit) AS explicit_share FROM t GROUP BY ALL),
+a AS (SELECT release_year, count(DISTINCT name) FILTER (WHERE name <> '') AS artists
+      FROM (SELECT release_year, unnest(array_artist) AS name FROM t) GROUP BY ALL)
+SELECT s.release_year, s.tracks, coalesce(a.artists, 0) AS artists, s.mean_popularity, s.explicit_share
+FROM s LEFT JOIN a ON s.release_year IS NOT DISTINCT FROM a.release_year
+"""

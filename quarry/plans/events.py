@@ -84,3 +84,29 @@ def run_deduplicate_market_events(spark: SparkSession, base_dir: str) -> DataFra
 def load_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed events of ``market_events`` (rows with a readable time)."""
     return parse_market_events(read_table(spark, base_dir, "market_events"))
+
+
+# --- DuckDB statements of the same results, over a view ``market_events`` ----
+
+# Raw rows with their parsed UTC event time ``ts`` (null when unreadable).
+MARKET_EVENTS_TIMED_SQL = """
+SELECT *, CASE WHEN regexp_full_match(trim(event_time),
+    '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?')
+  THEN try_strptime(substr(trim(event_time), 1, 19), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM market_events
+"""
+
+# Parsed events as the ingested table holds them.
+PARSED_MARKET_EVENTS_SQL = f"""
+SELECT ts AS event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session, CAST(ts AS DATE) AS event_date
+FROM ({MARKET_EVENTS_TIMED_SQL}) WHERE ts IS NOT NULL
+"""
+
+MARKET_EVENT_REJECTS_SQL = f"""
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+       user_session
+FROM ({MARKET_EVENTS_TIMED_SQL}) WHERE ts IS NULL
+"""
+
+DISTINCT_MARKET_EVENTS_SQL = "SELECT DISTINCT * FROM market_events"

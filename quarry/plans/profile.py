@@ -71,3 +71,11 @@ def run_profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over the stored ``documents`` texts."""
     return word_count(read_table(spark, base_dir, "documents"), "text")
+
+
+# DuckDB statement of the word count, over a view ``documents``.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY ALL
+"""

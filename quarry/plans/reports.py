@@ -21,7 +21,7 @@ from quarry.functions import (
     raw_time_prefilter,
 )
 from quarry.operators.windows import top_n_per_group
-from quarry.plans.events import parse_market_events
+from quarry.plans.events import PARSED_MARKET_EVENTS_SQL, parse_market_events
 from quarry.sources.tables import read_table
 
 # Report parameters used by the stored-table jobs.
@@ -274,3 +274,116 @@ def run_key_value_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchase totals per product."""
     return purchase_totals(_raw(spark, base_dir))
 
+
+
+# --- DuckDB statements of the same results, over a view ``market_events`` ----
+
+TOP_CATEGORIES_SQL = """
+SELECT category_code, count(*) AS view_count FROM market_events GROUP BY ALL
+"""
+
+TOP_VIEWED_CATEGORIES_SQL = """
+SELECT category_code, count(*) AS view_count FROM market_events
+WHERE event_type = 'view' GROUP BY ALL
+"""
+
+PRICE_HISTOGRAM_SQL = f"""
+SELECT round(price, -1)::DOUBLE AS bin, count(DISTINCT product_id) AS cnt
+FROM ({PARSED_MARKET_EVENTS_SQL}) WHERE event_date = DATE '2023-10-10' GROUP BY ALL
+"""
+
+PRICE_HISTOGRAM_VIEWS_SQL = f"""
+SELECT round(price, -1)::DOUBLE AS bin, count(DISTINCT product_id) AS cnt
+FROM ({PARSED_MARKET_EVENTS_SQL})
+WHERE event_date = DATE '2023-10-10' AND event_type = 'view' GROUP BY ALL
+"""
+
+BRAND_SPLIT_SQL = f"""
+SELECT coalesce(brand = 'zentro', false) AS is_brand, count(*) AS count
+FROM ({PARSED_MARKET_EVENTS_SQL})
+WHERE event_time >= TIMESTAMP '2023-10-01 00:00:00' AND event_time < TIMESTAMP '2023-11-01 00:00:00'
+GROUP BY ALL
+"""
+
+HOURLY_SALES_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_id, count(*) AS hourly_count,
+       sum(price::DECIMAL(20, 2))::DOUBLE AS hourly_sum, count(*) * 100 AS hourly_count_graph
+FROM ({PARSED_MARKET_EVENTS_SQL})
+WHERE event_time >= TIMESTAMP '2023-10-09 00:00:00' AND event_time < TIMESTAMP '2023-10-16 00:00:00'
+GROUP BY ALL
+"""
+
+HOURLY_PURCHASES_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_id, count(*) AS hourly_count,
+       sum(price::DECIMAL(20, 2))::DOUBLE AS hourly_sum, count(*) * 100 AS hourly_count_graph
+FROM ({PARSED_MARKET_EVENTS_SQL})
+WHERE event_time >= TIMESTAMP '2023-10-09 00:00:00' AND event_time < TIMESTAMP '2023-10-16 00:00:00'
+  AND event_type = 'purchase'
+GROUP BY ALL
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = f"""
+WITH hourly AS (
+  SELECT date_trunc('hour', event_time) AS h, count(*) AS c, sum(price::DECIMAL(20, 2))::DOUBLE AS s
+  FROM ({PARSED_MARKET_EVENTS_SQL})
+  WHERE event_time >= TIMESTAMP '2023-10-01 00:00:00' AND event_time < TIMESTAMP '2023-11-01 00:00:00'
+  GROUP BY ALL)
+SELECT hour(h)::INT AS hour_daily, avg(c) AS avg_count_daily, avg(s) AS avg_sum_t_daily,
+       avg(c) * 100 AS avg_count_daily_graph
+FROM hourly GROUP BY ALL
+"""
+
+CATEGORY_LEVELS_SQL = """
+SELECT *, split_part(category_code, '.', 1) AS cat_1, split_part(category_code, '.', 2) AS cat_2,
+       split_part(category_code, '.', 3) AS cat_3
+FROM market_events
+"""
+
+TOP_BRANDS_PER_CATEGORY_SQL = """
+WITH counted AS (
+  SELECT split_part(category_code, '.', 1) AS cat_1, split_part(category_code, '.', 2) AS cat_2,
+         brand, count(*) AS views
+  FROM market_events WHERE brand IS NOT NULL AND brand <> 'null' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cat_2 ORDER BY views DESC, brand, cat_1)::INT AS rank
+  FROM counted)
+SELECT cat_1, cat_2, brand, views, rank FROM ranked WHERE rank <= 3
+"""
+
+CATEGORY_FUNNEL_SQL = """
+SELECT category_id, min(category_code) AS category_code,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'remove_from_cart') AS removals,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(price::DECIMAL(20, 2)) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue
+FROM market_events GROUP BY ALL
+"""
+
+TOP_PRODUCTS_PER_DAY_SQL = f"""
+WITH v AS (
+  SELECT event_date, product_id, count(*) AS views FROM ({PARSED_MARKET_EVENTS_SQL})
+  WHERE event_type = 'view' GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY views DESC, product_id)::INT AS rank
+  FROM v)
+SELECT event_date, rank, product_id, views FROM r WHERE rank <= 5
+"""
+
+DAILY_BRAND_REVENUE_SQL = f"""
+SELECT event_date, brand, count(*) AS purchases, sum(price::DECIMAL(20, 2))::DOUBLE AS revenue
+FROM ({PARSED_MARKET_EVENTS_SQL}) WHERE event_type = 'purchase' GROUP BY ALL
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT user_session, min(user_id) AS user_id, count(*) AS events,
+       count(DISTINCT product_id) AS products,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM ({PARSED_MARKET_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY ALL
+"""
+
+KEY_VALUE_SUMS_SQL = """
+SELECT product_id, sum(price::DECIMAL(20, 2))::DOUBLE AS total
+FROM market_events WHERE event_type = 'purchase' GROUP BY ALL
+"""

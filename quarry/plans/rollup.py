@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.sets import missing_partitions
-from quarry.plans.events import load_events
+from quarry.plans.events import PARSED_MARKET_EVENTS_SQL, load_events
 from quarry.session import run_folder
 from quarry.sinks.tables import (
     append_partitions,
@@ -120,3 +120,12 @@ def run_event_types_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_daily_distinct_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate daily distinct users of ``market_events``."""
     return daily_distinct_users_approx(load_events(spark, base_dir))
+
+
+# --- DuckDB statement of the rollup, over a view ``market_events`` ------------
+
+EVENT_TYPES_DAILY_SQL = f"""
+SELECT event_date, category_id, event_type, count(*) AS event_count,
+       count(DISTINCT user_id) AS distinct_customer_count
+FROM ({PARSED_MARKET_EVENTS_SQL}) GROUP BY ALL
+"""

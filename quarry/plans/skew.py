@@ -155,3 +155,21 @@ def run_city_event_key_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_skewed_key_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """All events sharing a skew key with the count day."""
     return skewed_key_join(_events(spark, base_dir), COUNT_DAY)
+
+
+# --- DuckDB statements of the same results, over a view ``city_events`` ------
+
+CITY_EVENT_COUNTS_SQL = """
+SELECT city, count(*) AS event_count FROM city_events WHERE date = DATE '2023-11-07' GROUP BY ALL
+"""
+
+CITY_DAILY_COUNTS_SQL = """
+SELECT date, city, count(*) AS events, count(DISTINCT event_id) AS distinct_events
+FROM city_events GROUP BY ALL
+"""
+
+SKEWED_KEY_JOIN_SQL = """
+SELECT event_id, city, skew_key, date FROM city_events
+WHERE skew_key IN (SELECT skew_key FROM city_events
+                   WHERE date = DATE '2023-11-07' AND skew_key IS NOT NULL)
+"""
