@@ -11,11 +11,9 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
-from quarry.functions.text import trimmed
 
-# The one accepted shape of a raw event time: a calendar time to the second,
-# optionally followed by the zone name " UTC".
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
+# White space removed around raw times: space, tab, line breaks, form feed.
+OUTER_SPACE = " \t\n\r\f\u000b"
 
 
 def event_time(raw: Column | str) -> Column:
@@ -25,11 +23,16 @@ def event_time(raw: Column | str) -> Column:
     with an optional `` UTC`` suffix and name a real calendar time. Anything
     else (ISO ``T``/``Z`` forms, a bare date, junk, impossible dates or hours)
     gives null instead of failing the job.
+
+    The check uses no regular expression: the text is 19 characters, or 23
+    ending in `` UTC``, and its first 19 characters must parse strictly with
+    two-digit fields, which only the exact shape can do at that length.
     """
-    text = trimmed(raw)
+    text = F.btrim(F.col(raw) if isinstance(raw, str) else raw, F.lit(OUTER_SPACE))
+    n = F.length(text)
+    shaped = (n == 19) | ((n == 23) & text.endswith(F.lit(" UTC")))
     stamp = F.concat(F.substring(text, 1, 19), F.lit(" +00:00"))
-    parsed = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss XXX"))
-    return F.when(text.rlike(EVENT_TIME_SHAPE), parsed)
+    return F.when(shaped, F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss XXX")))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -36,17 +36,14 @@ def _type_filter(df: DataFrame, event_type: str | None) -> DataFrame:
 
 
 def time_range(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Events with ``start <= event_time < end`` (dates are midnights, UTC).
+    """Events with ``start <= event_time < end``, both UTC midnights.
 
-    The redundant ``event_date`` predicate lets a partitioned table skip
-    every day outside the range; the time predicate alone cannot, since the
-    optimizer does not know how ``event_date`` derives from ``event_time``.
+    For ranges of whole UTC days that is exactly ``start <= event_date <
+    end``, so the predicate is put on ``event_date``: on a day-partitioned
+    table it prunes every partition outside the range before any file is
+    read, which a predicate on ``event_time`` cannot do.
     """
-    lo = F.lit(dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc))
-    hi = F.lit(dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc))
-    return events.where(
-        (F.col("event_date") >= F.lit(start)) & (F.col("event_date") < F.lit(end))
-        & (F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    return events.where((F.col("event_date") >= F.lit(start)) & (F.col("event_date") < F.lit(end)))
 
 
 def top_categories(raw: DataFrame, event_type: str | None = None) -> DataFrame:
