@@ -119,11 +119,14 @@ def write_region_count_files(counts: DataFrame, root: str) -> DataFrame:
     """Write ``user_id,count`` CSV per region and day under ``region=/date=``.
 
     Only the region/date folders present in ``counts`` are replaced, so a
-    rerun for some slices leaves the others alone. Returns the rows read back
-    from the files, with region and date taken from the folder names.
+    rerun for some slices leaves the others alone. A rebalance on the slice
+    columns lets adaptive execution split a large slice (one region can carry
+    half the calls) over several writers instead of one. Returns the rows
+    read back from the files, with region and date taken from the folder
+    names.
     """
     (counts.select("region", "date", "user_id", "count")
-     .repartition("region", "date")
+     .hint("rebalance", "region", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).partitionBy("region", "date").csv(root))
     return read_region_count_files(counts.sparkSession, root)
