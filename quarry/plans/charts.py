@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.functions import artist_list, longest_run, release_year
+from quarry.functions.numeric import exact_mean, exact_ratio
 from quarry.operators.reshape import explode_list, unpivot_measures
 from quarry.operators.windows import consecutive_runs, gap_to_previous, running_group_id
 from quarry.operators.windows import top_n_per_group, top_n_with_ties
@@ -140,9 +141,13 @@ def artist_chart_year_lists(chart: DataFrame) -> DataFrame:
 
 
 def yearly_feature_means(rows: DataFrame) -> DataFrame:
-    """Mean of each audio feature per release year, rounded to 2 decimals."""
+    """Mean of each audio feature per release year, rounded half up to 2 decimals.
+
+    Means are exact decimal quotients, so a mean on a rounding midpoint
+    rounds the same way however the rows were split over tasks.
+    """
     return (rows.groupBy("release_year")
-            .agg(*[F.round(F.avg(f), 2).alias(f"{f}_mean") for f in AUDIO_FEATURES]))
+            .agg(*[exact_mean(f, 2).alias(f"{f}_mean") for f in AUDIO_FEATURES]))
 
 
 def normalized_features(rows: DataFrame) -> DataFrame:
@@ -156,8 +161,7 @@ def normalized_features(rows: DataFrame) -> DataFrame:
     known = rows.where(F.col("release_year").isNotNull())
     means = yearly_feature_means(known)
     joined = known.join(F.broadcast(means), "release_year")
-    norms = [F.round(F.try_divide(F.col(f), F.col(f"{f}_mean")), 2).alias(f"norm_{f}_mean")
-             for f in AUDIO_FEATURES]
+    norms = [exact_ratio(f, f"{f}_mean", 2).alias(f"norm_{f}_mean") for f in AUDIO_FEATURES]
     return joined.select(*TRACK_ARTIST_COLUMNS, *[f"{f}_mean" for f in AUDIO_FEATURES], *norms)
 
 

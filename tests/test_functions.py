@@ -107,3 +107,13 @@ def test_longest_run(spark):
         "v array<int>")
     got = [r[0] for r in df.select(longest_run("v")).collect()]
     assert got == [2, 1, 0, 3, None]
+
+
+def test_exact_mean_rounds_midpoints_half_up(spark):
+    from quarry.functions import exact_mean, exact_ratio
+    df = spark.createDataFrame([(0.11,), (0.12,), (None,)], "v double")
+    assert df.agg(exact_mean("v")).first()[0] == 0.12
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert empty.agg(exact_mean("v")).first()[0] is None
+    pairs = spark.createDataFrame([(0.345, 0.69), (0.5, 0.0), (None, 1.0)], "a double, b double")
+    assert [r[0] for r in pairs.select(exact_ratio("a", "b")).collect()] == [0.5, None, None]
