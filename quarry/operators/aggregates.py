@@ -57,6 +57,23 @@ def count_salted(df: DataFrame, key: str, hot_keys: Sequence[str], buckets: int
     return partial.groupBy(key).agg(F.sum("_n").alias(name))
 
 
+def max_group_size(df: DataFrame, outer: str | Sequence[str], inner: str | Sequence[str],
+                   name: str = "max_size") -> DataFrame:
+    """Largest inner group per outer key: an aggregate of an aggregate."""
+    sizes = count_by(df, [*_cols(outer), *_cols(inner)], "_size")
+    return sizes.groupBy(*_cols(outer)).agg(F.max("_size").alias(name))
+
+
+def collect_by(df: DataFrame, keys: str | Sequence[str], col: str, name: str, distinct: bool = True) -> DataFrame:
+    """A group's values as a sorted array (nulls left out).
+
+    Only for groups whose value set is bounded (years, regions): the array is
+    built in one task per group.
+    """
+    agg = F.collect_set(col) if distinct else F.collect_list(col)
+    return df.groupBy(*_cols(keys)).agg(F.array_sort(agg).alias(name))
+
+
 def count_distinct_by(df: DataFrame, keys: str | Sequence[str], col: str, name: str) -> DataFrame:
     """Exact distinct non-null values of ``col`` per group."""
     return df.groupBy(*_cols(keys)).agg(F.countDistinct(col).alias(name))

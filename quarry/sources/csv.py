@@ -25,14 +25,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV whose fields may hold commas, line breaks and doubled quotes.
+def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+                    multi_line: bool = False) -> DataFrame:
+    """Read CSV whose fields may hold commas and doubled quotes.
 
     Quoted fields escape a quote by doubling it (``"a ""b"" c"``), so the
-    escape character is the quote itself. Multi-line records are allowed.
+    escape character is the quote itself. ``multi_line`` allows line breaks
+    inside quoted fields, at the price of reading each file in one task.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", True))
+              .option("multiLine", multi_line))
     if schema is not None:
         reader = reader.schema(schema)
     else:
