@@ -10,6 +10,7 @@ keys' partners, while the remaining rows take an ordinary shuffle join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -76,19 +77,23 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[o
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = 0.05, fraction: float = 0.01,
                   seed: int = 7) -> list[object]:
-    """Keys holding at least ``min_share`` of rows, estimated from a sample.
-
-    At most ``1 / min_share`` keys can qualify, so the list reaching the
-    driver is bounded by the threshold, not by the data. The sample only
-    decides which rows take the broadcast path; results stay exact.
+    """Keys holding about ``min_share`` of the rows or more, found on a sample.
+
+    The row count of a stored table needs no column data (Parquet answers it
+    from row-group metadata), and the sample is aggregated on the key column
+    alone, so the search costs one narrow scan. At most ``2 / min_share``
+    keys are returned, so the list that reaches the driver is bounded by the
+    threshold, not by the data. The list only decides which rows take the
+    broadcast path; rows of any other key still join exactly.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = sample.count()
+    total = df.count()
     if total == 0:
         return []
-    rows = counted.where(F.col("n") >= F.lit(min_share * total)).select(key).collect()
-    return [r[0] for r in rows]
+    limit = int(math.ceil(2 / min_share))
+    counted = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+               .groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    hot = counted.where(F.col("n") >= F.lit(min_share * total * fraction))
+    return [r[0] for r in hot.orderBy(F.col("n").desc()).limit(limit).collect()]
 
 
 def join_group_stats(df: DataFrame, keys: str | Sequence[str], stats: DataFrame) -> DataFrame:
