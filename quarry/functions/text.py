@@ -9,9 +9,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around text fields: space, tab, line breaks, form feed.
+OUTER_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(OUTER_SPACE))
 
 
 def category_level(code: Column | str, level: int) -> Column:

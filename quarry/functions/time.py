@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 
-# White space removed around raw times: space, tab, line breaks, form feed.
-OUTER_SPACE = " \t\n\r\f\u000b"
+from quarry.functions.text import trimmed
 
 
 def event_time(raw: Column | str) -> Column:
@@ -28,7 +27,7 @@ def event_time(raw: Column | str) -> Column:
     ending in `` UTC``, and its first 19 characters must parse strictly with
     two-digit fields, which only the exact shape can do at that length.
     """
-    text = F.btrim(F.col(raw) if isinstance(raw, str) else raw, F.lit(OUTER_SPACE))
+    text = trimmed(raw)
     n = F.length(text)
     shaped = (n == 19) | ((n == 23) & text.endswith(F.lit(" UTC")))
     stamp = F.concat(F.substring(text, 1, 19), F.lit(" +00:00"))
