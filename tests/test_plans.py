@@ -61,3 +61,22 @@ def test_join_strategies_agree_on_stored_rows(spark, sf01):
     results = [sorted(map(tuple, skew.join_events_to_sample(events, sample, s).collect()))
                for s in ("auto", "sort_merge", "broadcast")]
     assert results[0] == results[1] == results[2]
+
+
+def test_join_strategy_plans(spark, sf01):
+    events = read_table(spark, sf01, "city_events")
+    sample = events.sample(fraction=0.01, seed=3).select("event_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merge = _plan(skew.join_events_to_sample(events, sample, "sort_merge"))
+        cast = _plan(skew.join_events_to_sample(events, sample, "broadcast"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in merge and "BroadcastHashJoin" not in merge
+    assert "BroadcastHashJoin" in cast
+
+
+def test_hot_key_rows_take_the_broadcast_path(spark, sf01):
+    text = _plan(skew.run_skewed_key_join(spark, sf01))
+    assert "EqualTo(skew_key,big_event)" in text
+    assert "BroadcastHashJoin" in text
