@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import shared_root
+from quarry.session import run_folder
 
 #: Bytes of text that one step inside a task works on at a time.
 STEP_BYTES = 4 << 20
@@ -30,9 +30,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and read back from the shared checkpoint folder.
+
+    Parquet keeps wide intermediate results several times smaller than a
+    checkpoint of the rows, and survives lost executors in the same way.
+    """
+    path = run_folder(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
