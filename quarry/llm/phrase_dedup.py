@@ -8,20 +8,24 @@ occurrence.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.regions import covered, keyed, recurring_spans, runs_hash
+from quarry.llm.regions import covered, keyed, recurring_spans, runs_hash, text_keys
 from quarry.llm.rows import read_table, steps, text_bytes
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
+#: A word with the white space after it; the first also has what stands before.
+WORD_AND_SPACE = re.compile(rb"(?:\A[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*")
 _known: dict[bytes, int] = {}
 
 
@@ -101,6 +105,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
             .mapInArrow(apply, "doc_id long, n_words long, n_removed long, kept binary"))
 
 
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut out of ``text``.
+
+    All other columns stay, ``n_chars`` follows the text, and so does the white
+    space around the words that are left. Texts without such passages, null
+    ones included, stay as they are.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for text, found in zip(texts, spans):
+            pieces = WORD_AND_SPACE.findall(text.encode())
+            gone = covered(found, len(pieces)).tolist()
+            out.append(b"".join(p for p, g in zip(pieces, gone) if not g).decode())
+        return pd.Series(out, dtype=object)
+
+    spans = repeated_passages(keyed(docs), window)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *(
+        c.alias(n) for n, c in text_keys(F.col("doc_id"), F.coalesce("text", F.lit(""))).items()))
+    joined = rows.join(spans, ["key", "size"], "left")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
+        cut(F.when(F.col("spans").isNotNull(), F.col("doc.text")).otherwise(""), F.coalesce("spans", F.array().cast("array<array<int>>"))))
+    done = joined.select("doc", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return done.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+
+
 def run_remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words removed from every document, and a digest of those kept."""
     return remove_repeated_passages(read_table(spark, base_dir, "documents")).select(

@@ -1,4 +1,4 @@
-"""Cutting texts at white space so that tokenizers see each distinct piece once.
+"""Cutting texts at white space, into plain words or into pieces for tokenizers.
 
 The tokenizers here never join characters across the start of a run of white
 space. So a text can be cut there, and what a piece encodes to can be reused.
@@ -7,6 +7,7 @@ space. So a text can be cut there, and what a piece encodes to can be reused.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable
 
 #: Unicode's White_Space characters.
@@ -16,6 +17,13 @@ PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Distinct pieces that one Python worker remembers before it starts anew.
 MEMORY_PIECES = 600_000
 
+EDGE = b" \t\n\r\x0b\x0c" + string.punctuation.encode()
+
+
+def word_keys(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, without punctuation around them."""
+    return [w.strip(EDGE) for w in text.lower().split()]
+
 
 class Remembered:
     """Encoded pieces of a worker, filled for many new pieces at a time."""

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import id_and_text, kept, steps, text_bytes
@@ -56,9 +56,14 @@ def regions(symbols: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
     return grams[place[first]].view(np.int64), first, np.append(first[1:], len(place)) - 1
 
 
+def text_keys(doc_id: Column, text: Column) -> dict[str, Column]:
+    """The columns by which results find their text again."""
+    return {"key": F.xxhash64(doc_id, text), "size": F.octet_length(text)}
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the keys by which results find their text again."""
-    return id_and_text(docs).withColumn("key", F.xxhash64("doc_id", "text")).withColumn("size", F.octet_length("text"))
+    """``doc_id``, ``text`` and the text keys."""
+    return id_and_text(docs).withColumns(text_keys(F.col("doc_id"), F.col("text")))
 
 
 def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable[[list[bytes]], list[np.ndarray]],
@@ -134,7 +139,7 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
 def covered(spans: list[list[int]] | None, n: int) -> np.ndarray:
     """Which of ``n`` symbols lie in the given flat lists of start, end."""
     change = np.zeros(n + 1, dtype=np.int64)
-    if spans:
+    if spans is not None and len(spans):
         flat = np.array([x for one in spans for x in one], dtype=np.int64).reshape(-1, 2)
         np.add.at(change, flat[:, 0], 1)
         np.add.at(change, flat[:, 1], -1)

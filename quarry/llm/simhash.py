@@ -12,9 +12,10 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, stars
@@ -111,12 +112,13 @@ def fingerprint_links(distinct_bits: DataFrame, max_bits: int = MAX_BITS) -> Dat
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``bits``, ``component_id`` and ``root`` for each row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links between
     fingerprints of at most ``max_bits`` differing bits. Null and empty texts
     have fingerprint zero and are linked like others. Repeated rows and ids each
-    keep their row; a component whose ids are all null has a null id.
+    keep their row; a component whose ids are all null has a null id. ``root`` is
+    a fingerprint that names the component.
     """
     marked = kept(fingerprints(docs, shingle_words))
     firsts = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
@@ -124,8 +126,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     placed = kept(firsts.join(roots, firsts.bits == roots.node, "left")
                   .select("bits", F.coalesce("root", "bits").alias("root"), "first"))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(placed.join(lowest, "root").select("bits", "component_id"), "bits") \
-        .select("doc_id", "bits", "component_id")
+    return marked.join(placed.join(lowest, "root").select("bits", "component_id", "root"), "bits") \
+        .select("doc_id", "bits", "component_id", "root")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of near duplicates, with all columns of ``docs``.
+
+    The row of smallest doc_id stays, one of them if it is repeated.
+    """
+    lowest = F.coalesce("doc_id", F.lit(-1 << 63))
+    stay = (near_duplicates(docs, shingle_words, max_bits).select("root", F.struct(lowest.alias("id"), "bits").alias("row"))
+            .groupBy("root").agg(F.min("row").alias("row")).select("row.id", "row.bits"))
+
+    @F.pandas_udf("long")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t.encode(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
+
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), lowest.alias("id"),
+                       bits(F.coalesce("text", F.lit(""))).alias("bits"))
+    place = F.row_number().over(Window.partitionBy("id", "bits").orderBy("id"))
+    return rows.join(stay, ["id", "bits"], "left_semi").withColumn("place", place).where("place = 1").select("doc.*")
 
 
 def run_simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

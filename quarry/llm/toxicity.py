@@ -9,33 +9,28 @@ the offending spans and the document's score.
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.pieces import word_keys
 from quarry.llm.rows import id_and_text, read_table, steps, text_bytes
 
 #: Labelled documents that the field is fitted on, at most; chosen by a hash.
 SAMPLE_DOCS = 4000
 #: Of these, documents that the weights are fitted on.
 FIT_DOCS = 1500
-EDGE = b" \t\n\r\x0b\x0c" + string.punctuation.encode()
 #: Lengths in bytes of the word beginnings that count as features beside the word.
 STEM_BYTES = range(4, 10)
 SPAN_MARGINAL = 0.5
 
 
-def word_keys(text: bytes) -> list[bytes]:
-    """The words of a text in lower case, without punctuation around them."""
-    return [w.strip(EDGE) for w in text.lower().split()]
-
-
 def features(word: bytes) -> list[bytes]:
     """What a word is known by: itself, then its beginnings, the longest first."""
     return [word, *(word[:n] + b"-" for n in reversed(STEM_BYTES) if n <= len(word))] if word else []
@@ -135,6 +130,8 @@ class ToxicSpans:
         keys = [word_keys(t) for t in texts]
         by_word = {w: self.weight(w) for w in {w for ws in keys for w in ws}}
         weight = np.array([by_word[w] for ws in keys for w in ws], dtype=np.float64)
+        if not keys:
+            return []
         ends = np.cumsum([len(ws) for ws in keys], dtype=np.int64)
         first = np.zeros(len(weight), dtype=bool)
         first[[b - len(ws) for b, ws in zip(ends, keys) if ws]] = True
@@ -186,6 +183,20 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     return [(row.text.encode(), row.toxic) for row in texts.select("text", "toxic").limit(2 * sample_docs).collect()]
 
 
+def document_score(chance: np.ndarray) -> float:
+    """The chance that at least one word is toxic."""
+    return float(-np.expm1(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum()))
+
+
+def without_toxic(docs: DataFrame, model: ToxicSpans) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below one half."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([document_score(c) for c in model.tag([t.encode() for t in texts])], dtype="float64")
+
+    return docs.where(score(F.coalesce("text", F.lit(""))) < 0.5)
+
+
 def toxic_documents(docs: DataFrame, model: ToxicSpans) -> DataFrame:
     """``doc_id``, ``score`` and ``spans`` for each row of ``docs``.
 
@@ -200,7 +211,7 @@ def toxic_documents(docs: DataFrame, model: ToxicSpans) -> DataFrame:
         for batch in steps(batches):
             scores, spans = [], []
             for chance in model.tag(text_bytes(batch.column(1))):
-                scores.append(float(-np.expm1(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum())))
+                scores.append(document_score(chance))
                 hot = np.flatnonzero(np.diff(np.concatenate([[0], chance >= SPAN_MARGINAL, [0]]).astype(np.int8)))
                 spans.append([{"first_word": a, "n_words": b - a, "marginal": float(chance[a:b].mean())}
                               for a, b in hot.reshape(-1, 2).tolist()])
