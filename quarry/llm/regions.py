@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import id_and_text, kept, steps, text_bytes
+from quarry.llm.rows import id_and_text, steps, text_bytes
 
 #: Regions that one call to a shard function gets, unless one anchor has more.
 SHARD_ROWS = 40_000
@@ -73,7 +73,7 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
 
     ``rows`` come from ``keyed``. ``symbols`` turns texts into numbers, ``cut``
     takes the given symbol ranges out of a text. ``shard`` gets regions as
-    arrays of doc_id, key and start, and their contents; all regions with one
+    arrays of anchor, doc_id and start, and their contents; all regions with one
     anchor are in one call. It returns flat lists of start, end within each region.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +86,11 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
                 [pa.array(a.astype(np.int64)), batch.column(2).take(pa.array(take)), batch.column(3).take(pa.array(take)),
                  pa.array(b.astype(np.int32)), pa.array(c.astype(np.int32))], ["anchor", "key", "size", "a", "b"])
 
-    marked = kept(rows.mapInArrow(mark, "anchor long, key long, size int, a int, b int"))
-    again = marked.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = (marked.join(again, "anchor").groupBy("key", "size")
-              .agg(F.collect_set(F.struct("a", "b", "anchor")).alias("parts")))
+    # a neighbour under the same anchor shows that it recurs
+    same = Window.partitionBy("anchor").orderBy("key")
+    wanted = (rows.mapInArrow(mark, "anchor long, key long, size int, a int, b int")
+              .withColumn("again", F.lag("a").over(same).isNotNull() | F.lead("a").over(same).isNotNull())
+              .where("again").groupBy("key", "size").agg(F.collect_set(F.struct("a", "b", "anchor")).alias("parts")))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -111,11 +112,11 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(table: pa.Table) -> pa.RecordBatch:
             table = table.combine_chunks()
-            numbers = [table.column(c).cast(pa.int64()).fill_null(-1 << 63).to_numpy() for c in ("doc_id", "key", "a")]
+            numbers = [table.column(c).cast(pa.int64()).fill_null(-1 << 63).to_numpy() for c in ("anchor", "doc_id", "a")]
             spans = shard(*numbers, table.column("content").to_pylist())
             some = np.flatnonzero([len(s) > 0 for s in spans])
             flat = [[int(x) + int(numbers[2][i]) for x in spans[i]] for i in some]
-            return pa.RecordBatch.from_arrays([pa.array(numbers[1][some]), table.column("size").take(pa.array(some)).combine_chunks(),
+            return pa.RecordBatch.from_arrays([table.column("key").take(pa.array(some)).combine_chunks(), table.column("size").take(pa.array(some)).combine_chunks(),
                                                pa.array(flat, pa.list_(pa.int32()))], ["key", "size", "flat"])
 
         held: list[pa.RecordBatch] = []

@@ -3,12 +3,13 @@
 Regions that may recur are brought together in shards, and the suffixes of a
 shard are sorted, so that equal strings become neighbours. Sorting takes linear
 time: suffixes are grouped by their Lyndon prefixes, and the order of the groups
-gives the order within each group. The sort runs on words (bytes up to a space),
-whose order then settles the order of the positions inside words.
+gives the order within each group. The sort runs on phrases of a word or a few,
+whose order then settles the order of the positions inside phrases.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from quarry.llm.rows import read_table, steps, text_bytes
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
+#: Phrases end at a space before a byte of odd value: about every other word.
+PHRASE_END = re.compile(rb"(?<= )(?=[" + b"".join(re.escape(bytes([i])) for i in range(1, 256, 2)) + rb"])")
 
 
 def lyndon_groups(symbols: list[int]) -> tuple[list[int], list[int]]:
@@ -101,16 +104,14 @@ def suffix_array(symbols: list[int]) -> list[int]:
     return out
 
 
-def equal_windows(contents: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of equal windows: content, offset and class of every window.
+def equal_windows(contents: list[bytes], window: int) -> np.ndarray:
+    """The number of its class of equal windows, for every window of every content in turn.
 
-    A content is cut after each space. Windows are ordered by the rest of the
-    word they start in and the rank of the suffix at the next word; windows that
-    are equal are then neighbours, which is checked byte by byte.
+    A content is cut into phrases. Windows are ordered by the rest of the phrase
+    they start in and the rank of the suffix at the next phrase; windows that are
+    equal are then neighbours, which is checked byte by byte.
     """
-    words = [[w + b" " for w in c.split(b" ")] for c in contents]
-    for one in words:
-        one[-1] = one[-1][:-1]
+    words = [PHRASE_END.split(c) for c in contents]
     number = {w: i + 1 for i, w in enumerate(sorted({w for one in words for w in one}))}
     symbols = [x for one in words for x in (*(number[w] for w in one), 0)]
     rank = np.empty(len(symbols), dtype=np.int64)
@@ -121,7 +122,7 @@ def equal_windows(contents: list[bytes], window: int) -> tuple[np.ndarray, np.nd
     width = np.array([0, *map(len, number)], dtype=np.int64)
     first = np.cumsum(width) - width + 1
     symbol = np.array(symbols, dtype=np.int64)
-    place = np.repeat(np.arange(len(symbol)), width[symbol])  # the word of each byte
+    place = np.repeat(np.arange(len(symbol)), width[symbol])  # the phrase of each byte
     inside = np.arange(len(place)) - (np.cumsum(width[symbol]) - width[symbol])[place]
     sizes = np.array([len(c) for c in contents], dtype=np.int64)
     n = sizes - window + 1
@@ -139,18 +140,30 @@ def equal_windows(contents: list[bytes], window: int) -> tuple[np.ndarray, np.nd
         new[i:i + 100_000] = (rows[1:] != rows[:-1]).any(axis=1)
     classes = np.empty(len(start), dtype=np.int64)
     classes[order] = np.cumsum(new) - 1
-    return content, offset, classes
+    return classes
 
 
-def later_strings(doc_ids: np.ndarray, starts: np.ndarray, contents: list[bytes], window: int) -> list[list[int]]:
+def later_strings(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, contents: list[bytes],
+                  window: int) -> list[list[int]]:
     """For each region, the byte ranges in windows that start earlier too (start, end, ...).
 
     Earlier means a smaller doc_id, or the same doc_id and a smaller start.
-    Regions of equal content are sorted once.
+    Regions of equal content count as one, and only anchors with different
+    contents need sorting: within one region no two windows are equal.
     """
     number: dict[bytes, int] = {}
     which = np.array([number.setdefault(c, len(number)) for c in contents])
-    content, offset, classes = equal_windows(list(number), window)
+    distinct = list(number)
+    _, of, times = np.unique(anchors[np.unique(which, return_index=True)[1]], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(times[of] > 1)
+    n = np.array([len(c) for c in distinct]) - window + 1
+    content = np.repeat(np.arange(len(distinct)), n)
+    offset = np.arange(len(content)) - np.repeat(np.cumsum(n) - n, n)
+    classes = np.arange(len(content))
+    if len(mixed):
+        at = np.flatnonzero((times[of] > 1)[content])
+        classes[at] = len(content) + equal_windows([distinct[i] for i in mixed], window)
+        classes = np.unique(classes, return_inverse=True)[1]
     order = np.lexsort((starts, doc_ids, which))
     earliest = order[np.searchsorted(which[order], np.arange(len(number)))]
     doc, place = doc_ids[earliest][content], starts[earliest][content] + offset
@@ -158,7 +171,6 @@ def later_strings(doc_ids: np.ndarray, starts: np.ndarray, contents: list[bytes]
     lead = order[np.searchsorted(classes[order], np.arange(classes.max() + 1))]
     lead_doc, lead_place = doc[lead][classes], place[lead][classes]
 
-    n = np.bincount(content, minlength=len(number))
     begin = np.cumsum(n) - n
     out: list[list[int]] = []
     for i, c in enumerate(which.tolist()):
@@ -184,7 +196,7 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataF
         rows, window, min(ANCHOR_BYTES, window),
         lambda texts: [np.frombuffer(t, dtype=np.uint8).astype(np.uint64) for t in texts],
         lambda text, parts: [text[a:b] for a, b in parts],
-        lambda doc_ids, keys, starts, contents: later_strings(doc_ids, starts, contents, window))
+        lambda anchors, doc_ids, starts, contents: later_strings(anchors, doc_ids, starts, contents, window))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
