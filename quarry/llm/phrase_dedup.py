@@ -44,8 +44,8 @@ def cut_words(text: bytes, parts: list[tuple[int, int]]) -> list[bytes]:
     return [b" ".join(words[a:b]) for a, b in parts]
 
 
-def locate(contents: list[bytes], window: int) -> list[list[int]]:
-    """For each region, the word ranges that lie in recurring windows (start, end, ...)."""
+def locate(contents: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word spans that lie in recurring windows: region, start and end."""
     number: dict[bytes, int] = {}
     sequences = [tuple(number.setdefault(w, len(number) + 1) for w in c.split()) for c in contents]
     sizes = np.array([len(s) for s in sequences])
@@ -63,10 +63,12 @@ def locate(contents: list[bytes], window: int) -> list[list[int]]:
         for a, b in zip(edges[::2], edges[1::2]):
             automaton.add_word(sequence[a:b + window - 1], b - a + window - 1)
         start += n
-    if not len(automaton):
-        return [[] for _ in contents]
-    automaton.make_automaton()
-    return [[x for end, n in automaton.iter(s) for x in (end + 1 - n, end + 1)] for s in sequences]
+    found = []
+    if len(automaton):
+        automaton.make_automaton()
+        found = [(i, end + 1 - n, end + 1) for i, s in enumerate(sequences) for end, n in automaton.iter(s)]
+    region, start, end = np.array(found, dtype=np.int64).reshape(-1, 3).T
+    return region, start, end
 
 
 def repeated_passages(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import id_and_text, steps, text_bytes
+from quarry.llm.rows import id_and_text, kept, steps, text_bytes
 
 #: Regions that one call to a shard function gets, unless one anchor has more.
 SHARD_ROWS = 40_000
@@ -68,13 +68,13 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable[[list[bytes]], list[np.ndarray]],
                     cut: Callable[[bytes, list[tuple[int, int]]], list[bytes]],
-                    shard: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], list[list[int]]]) -> DataFrame:
+                    shard: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """``key``, ``size`` and ``spans`` (array of start, end in symbols) for texts with removed parts.
 
     ``rows`` come from ``keyed``. ``symbols`` turns texts into numbers, ``cut``
     takes the given symbol ranges out of a text. ``shard`` gets regions as
     arrays of anchor, doc_id and start, and their contents; all regions with one
-    anchor are in one call. It returns flat lists of start, end within each region.
+    anchor are in one call. It returns spans as arrays of region, start and end in it.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -88,23 +88,21 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
 
     # a neighbour under the same anchor shows that it recurs
     same = Window.partitionBy("anchor").orderBy("key")
-    wanted = (rows.mapInArrow(mark, "anchor long, key long, size int, a int, b int")
+    wanted = kept(rows.mapInArrow(mark, "anchor long, key long, size int, a int, b int")
               .withColumn("again", F.lag("a").over(same).isNotNull() | F.lead("a").over(same).isNotNull())
               .where("again").groupBy("key", "size").agg(F.collect_set(F.struct("a", "b", "anchor")).alias("parts")))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            anchors, index, starts, contents = [], [], [], []
-            for i, (text, parts) in enumerate(zip(text_bytes(batch.column(1)), batch.column(4).to_pylist())):
-                anchors += [p["anchor"] for p in parts]
-                index += [i] * len(parts)
-                starts += [p["a"] for p in parts]
-                contents += cut(text, [(p["a"], p["b"] + window) for p in parts])
-            at = pa.array(index, pa.int64())
+            lists = batch.column(4)
+            a, b, anchors = lists.flatten().flatten()
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            spans = list(zip(a.to_pylist(), (b.to_numpy() + window).tolist()))
+            contents = [c for text, i, j in zip(text_bytes(batch.column(1)), [0, *ends], ends) for c in cut(text, spans[i:j])]
+            at = pa.array(np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), batch.column(0).take(at), batch.column(2).take(at),
-                 batch.column(3).take(at), pa.array(starts, pa.int32()), pa.array(contents, pa.binary())],
-                ["anchor", "doc_id", "key", "size", "a", "content"])
+                [anchors, batch.column(0).take(at), batch.column(2).take(at), batch.column(3).take(at), a,
+                 pa.array(contents, pa.binary())], ["anchor", "doc_id", "key", "size", "a", "content"])
 
     parts = (rows.join(wanted, ["key", "size"]).select("doc_id", "text", "key", "size", "parts")
              .mapInArrow(take, "anchor long, doc_id long, key long, size int, a int, content binary"))
@@ -113,11 +111,13 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
         def results(table: pa.Table) -> pa.RecordBatch:
             table = table.combine_chunks()
             numbers = [table.column(c).cast(pa.int64()).fill_null(-1 << 63).to_numpy() for c in ("anchor", "doc_id", "a")]
-            spans = shard(*numbers, table.column("content").to_pylist())
-            some = np.flatnonzero([len(s) > 0 for s in spans])
-            flat = [[int(x) + int(numbers[2][i]) for x in spans[i]] for i in some]
-            return pa.RecordBatch.from_arrays([table.column("key").take(pa.array(some)).combine_chunks(), table.column("size").take(pa.array(some)).combine_chunks(),
-                                               pa.array(flat, pa.list_(pa.int32()))], ["key", "size", "flat"])
+            region, start, end = shard(*numbers, table.column("content").to_pylist())
+            at, base = pa.array(region), numbers[2][region]
+            span = np.stack([start + base, end + base], axis=1).astype(np.int32).ravel()
+            return pa.RecordBatch.from_arrays(
+                [table.column("key").take(at).combine_chunks(), table.column("size").take(at).combine_chunks(),
+                 pa.ListArray.from_arrays(np.arange(0, len(span) + 1, 2, dtype=np.int32), pa.array(span))],
+                ["key", "size", "span"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -133,15 +133,15 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
             yield results(pa.Table.from_batches(held))
 
     spans = (parts.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(compare, "key long, size int, flat array<int>"))
-    return spans.groupBy("key", "size").agg(F.array_sort(F.collect_set("flat")).alias("spans"))
+             .mapInArrow(compare, "key long, size int, span array<int>"))
+    return spans.groupBy("key", "size").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 
 
 def covered(spans: list[list[int]] | None, n: int) -> np.ndarray:
-    """Which of ``n`` symbols lie in the given flat lists of start, end."""
+    """Which of ``n`` symbols lie in the given spans (start, end)."""
     change = np.zeros(n + 1, dtype=np.int64)
     if spans is not None and len(spans):
-        flat = np.array([x for one in spans for x in one], dtype=np.int64).reshape(-1, 2)
-        np.add.at(change, flat[:, 0], 1)
-        np.add.at(change, flat[:, 1], -1)
+        start, end = np.array([tuple(s) for s in spans], dtype=np.int64).T
+        np.add.at(change, start, 1)
+        np.add.at(change, end, -1)
     return np.cumsum(change[:n]) > 0

@@ -14,6 +14,8 @@ from quarry.session import run_folder
 
 #: Bytes of text that one step inside a task works on at a time.
 STEP_BYTES = 4 << 20
+#: Makes Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,10 +35,16 @@ def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared checkpoint folder.
 
     Parquet keeps wide intermediate results several times smaller than a
-    checkpoint of the rows, and survives lost executors in the same way.
+    checkpoint of the rows, and survives lost executors in the same way. The
+    shuffle files behind the result are deleted as soon as it is written.
     """
-    path = run_folder(df.sparkSession, "steps")
-    df.write.parquet(path)
+    path, conf = run_folder(df.sparkSession, "steps"), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -144,8 +144,8 @@ def equal_windows(contents: list[bytes], window: int) -> np.ndarray:
 
 
 def later_strings(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, contents: list[bytes],
-                  window: int) -> list[list[int]]:
-    """For each region, the byte ranges in windows that start earlier too (start, end, ...).
+                  window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The byte spans in windows that start earlier too: region, start and end.
 
     Earlier means a smaller doc_id, or the same doc_id and a smaller start.
     Regions of equal content count as one, and only anchors with different
@@ -171,15 +171,15 @@ def later_strings(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray,
     lead = order[np.searchsorted(classes[order], np.arange(classes.max() + 1))]
     lead_doc, lead_place = doc[lead][classes], place[lead][classes]
 
-    begin = np.cumsum(n) - n
-    out: list[list[int]] = []
-    for i, c in enumerate(which.tolist()):
-        own = slice(begin[c], begin[c] + n[c])
-        later = (lead_doc[own] < doc_ids[i]) | ((lead_doc[own] == doc_ids[i]) & (lead_place[own] < starts[i] + offset[own]))
-        edges = np.flatnonzero(np.diff(later.astype(np.int8), prepend=0, append=0))
-        edges[1::2] += window - 1
-        out.append(edges.tolist())
-    return out
+    count = n[which]
+    region = np.repeat(np.arange(len(which)), count)
+    at = np.arange(len(region)) + np.repeat((np.cumsum(n) - n)[which] - np.cumsum(count) + count, count)
+    own, lead = doc_ids[region], lead_doc[at]
+    later = (lead < own) | ((lead == own) & (lead_place[at] < starts[region] + offset[at]))
+    first = np.diff(region, prepend=-1) > 0
+    begin = later & (first | ~np.roll(later, 1))
+    end = later & (np.roll(first, -1) | ~np.roll(later, -1))
+    return region[begin], offset[at[begin]], offset[at[end]] + window
 
 
 def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
