@@ -39,13 +39,13 @@ def exact_mean(value: Column | str, digits: int = 2) -> Column:
     """Mean of the non-null values, rounded half up to ``digits`` decimals.
 
     The sum is taken in decimal, so it is exact and independent of row order
-    for values with up to ten decimals in [0, 1000); the division keeps about
-    25 decimals before the final rounding. A double average instead lands on
+    for values with up to ten decimals below 100 million; the division keeps about
+    20 decimals before the final rounding. A double average instead lands on
     either side of a rounding midpoint (0.115 may come out as 0.11 or 0.12)
     depending on how rows were split. Null when there are no values.
     """
     v = _col(value)
-    total = F.sum(v.cast("decimal(13,10)"))
+    total = F.sum(v.cast("decimal(18,10)"))
     return F.round(F.try_divide(total, F.count(v).cast("decimal(20,0)")), digits).cast("double")
 
 
@@ -54,6 +54,6 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, digits: int
 
     Null when either side is null or the denominator is zero.
     """
-    num = _col(numerator).cast("decimal(13,10)")
-    den = _col(denominator).cast("decimal(13,10)")
+    num = _col(numerator).cast("decimal(18,10)")
+    den = _col(denominator).cast("decimal(18,10)")
     return F.round(F.try_divide(num, den), digits).cast("double")

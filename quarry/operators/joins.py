@@ -1,22 +1,18 @@
-"""Join strategies: automatic, sort-merge, size-checked broadcast, skew split.
+"""Join strategies: automatic, sort-merge, skew split, salted.
 
-A broadcast copies one side to every executor, so it is only safe while that
-side's size is bounded. ``join_broadcast`` measures the side first and falls
-back to a shuffle join beyond the limit. ``join_skewed`` handles a few hot keys
-on the large side by routing their rows through a broadcast of just those
-keys' partners, while the remaining rows take an ordinary shuffle join.
+A broadcast copies one side to every executor, so it is left to the planner,
+which knows the size of a side, or used for a side bounded by its meaning.
+``join_skewed`` handles a few hot keys on the large side by routing their rows
+through a broadcast of just those keys' partners, while the remaining rows take
+an ordinary shuffle join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-import math
 
 from pyspark.sql import DataFrame, functions as F
 
-# Default upper bound on rows of a side that may be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -34,27 +30,6 @@ def join_sort_merge(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(right.hint("merge"), _keys(on), how)
 
 
-def side_fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a large
-    side instead of counting all of it.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_broadcast(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``right`` when it has at most ``max_rows`` rows, else sort-merge.
-
-    Forcing a broadcast of an unchecked side is how a job runs out of memory
-    once the data grows; the check keeps the fast path for small sides only.
-    """
-    if side_fits(right, max_rows):
-        return left.join(F.broadcast(right), _keys(on), how)
-    return join_sort_merge(left, right, on, how)
-
-
 def join_skewed(left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[object],
                 how: str = "inner") -> DataFrame:
     """Join with the rows of a few hot keys of ``left`` kept out of the shuffle.
@@ -79,21 +54,15 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.05, fraction: fl
                   seed: int = 7) -> list[object]:
     """Keys holding about ``min_share`` of the rows or more, found on a sample.
 
-    The row count of a stored table needs no column data (Parquet answers it
-    from row-group metadata), and the sample is aggregated on the key column
-    alone, so the search costs one narrow scan. At most ``2 / min_share``
-    keys are returned, so the list that reaches the driver is bounded by the
-    threshold, not by the data. The list only decides which rows take the
-    broadcast path; rows of any other key still join exactly.
+    The share is taken of the sampled rows that have a key, so at most
+    ``1 / min_share`` keys are returned, however large the table is. The sample
+    is aggregated on the key column alone. The list only decides which rows take
+    the broadcast path; rows of any other key still join exactly.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    limit = int(math.ceil(2 / min_share))
     counted = (df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
                .groupBy(key).agg(F.count(F.lit(1)).alias("n")))
-    hot = counted.where(F.col("n") >= F.lit(min_share * total * fraction))
-    return [r[0] for r in hot.orderBy(F.col("n").desc()).limit(limit).collect()]
+    total = counted.agg(F.sum("n")).first()[0]
+    return [r[0] for r in counted.where(F.col("n") >= min_share * total).collect()] if total else []
 
 
 def join_group_stats(df: DataFrame, keys: str | Sequence[str], stats: DataFrame) -> DataFrame:
@@ -107,8 +76,11 @@ def join_salted(left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[o
 
     Each left row of a hot key gets a salt from a hash of its columns; the
     matching right rows are replicated once per salt. Other keys use salt 0.
-    The result equals the plain join.
+    The result equals the plain join. Right and full joins are refused: an
+    unmatched right row would come back once per salt.
     """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError("join_salted supports inner, left, left_semi and left_anti joins")
     hot = list(hot_keys)
     salted_left = left.withColumn(
         "_salt", F.when(F.col(on).isin(hot),

@@ -7,18 +7,20 @@ changes, and every row (copies included) is drawn independently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.functions import uniform
 
 
 def row_draw(df: DataFrame, seed: int) -> Column:
-    """Uniform [0, 1) draw per stored row, from its file path and row index.
+    """Uniform [0, 1) draw per row, from the row's values and its copy number.
 
-    Only valid on a DataFrame read straight from Parquet files, where
-    ``_metadata`` is available.
+    The same table gives the same draws wherever and in however many files it is
+    stored. Equal rows are numbered, so each copy is drawn by itself.
     """
-    return uniform(seed, df["_metadata.file_path"], df["_metadata.row_index"])
+    values = [F.col(f"`{c}`") for c in df.columns]
+    copy = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(0)))
+    return uniform(seed, *[F.coalesce(v.cast("string"), F.lit("")) for v in values], copy)
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int, draw_col: str = "_draw") -> DataFrame:

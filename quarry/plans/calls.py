@@ -253,7 +253,7 @@ def run_write_region_count_files(spark: SparkSession, base_dir: str) -> DataFram
 def run_append_region_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append one slice's counts to a fresh serving table."""
     folder = run_folder(spark, "append_region_day_counts")
-    table = "quarry_serving.spark_data_agg_" + folder.rsplit("/", 1)[-1][:12]
+    table = "quarry_serving.region_user_counts_" + folder.rsplit("/", 1)[-1][:12]
     spark.sql("CREATE DATABASE IF NOT EXISTS quarry_serving")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (date date, region string, user_id bigint, "
               f"count bigint) USING parquet LOCATION '{folder}/table'")

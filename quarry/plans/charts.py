@@ -168,16 +168,18 @@ def normalized_features(rows: DataFrame) -> DataFrame:
 def top_artists_per_feature(rows: DataFrame, n: int = 3) -> DataFrame:
     """For each normalised feature, the ``n`` artists with the highest mean.
 
-    All six features are unpivoted and ranked in one job rather than six.
+    All six features are unpivoted and ranked in one job rather than six. Means
+    are exact decimals, so equal means are ties whatever the order of the rows.
     """
     normed = normalized_features(rows)
     long = unpivot_measures(normed, ["name_artist"], [f"norm_{f}_mean" for f in AUDIO_FEATURES],
                             "characteristic", "norm")
-    means = (long.groupBy("characteristic", "name_artist").agg(F.avg("norm").alias("val"))
+    means = (long.groupBy("characteristic", "name_artist").agg(F.try_divide(
+        F.sum(F.col("norm").cast("decimal(18,10)")), F.count("norm").cast("decimal(20,0)")).alias("val"))
              .where(F.col("val").isNotNull()))
     ranked = top_n_per_group(means, ["characteristic"],
                              [F.col("val").desc(), F.col("name_artist").asc()], n)
-    return ranked.select("characteristic", "rank", "name_artist", "val")
+    return ranked.select("characteristic", "rank", "name_artist", F.col("val").cast("double").alias("val"))
 
 
 def track_features_long(rows: DataFrame) -> DataFrame:
@@ -383,7 +385,9 @@ DISTINCT_TRACK_ARTISTS_SQL = f"SELECT DISTINCT * FROM ({TRACK_ARTISTS_SQL})"
 YEARLY_FEATURE_MEANS_SQL = f"""
 SELECT release_year,
 """ + ",\n".join(
-    f"  round(avg({f})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS {f}_mean" for f in AUDIO_FEATURES
+    # the mean in millionths, rounded half up in whole numbers
+    f"  ((sum(round({f} * 1000000)::HUGEINT) * 200 + count({f}) * 1000000) // (count({f}) * 2000000))::DOUBLE / 100"
+    f" AS {f}_mean" for f in AUDIO_FEATURES
 ) + f"""
 FROM ({DISTINCT_TRACK_ARTISTS_SQL}) GROUP BY ALL
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -60,7 +61,7 @@ def profile_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 def run_profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile the five domain tables stored under ``base_dir``."""
-    tag = re.sub(r"[^0-9a-zA-Z]+", "_", base_dir.rstrip("/").rsplit("/", 1)[-1]).strip("_").lower()
+    tag = hashlib.sha256(base_dir.encode()).hexdigest()[:16]  # tells folders of one name apart
     tables = {}
     for name in DOMAIN_TABLES:
         location = table_path(base_dir, name)

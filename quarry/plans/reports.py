@@ -237,6 +237,21 @@ def run_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return hour_of_day_profile(_events_between(spark, base_dir, *REPORT_MONTH), *REPORT_MONTH)
 
 
+def run_purchase_brand_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report brand against all others among the purchases of the report month."""
+    return brand_split(_events_between(spark, base_dir, *REPORT_MONTH), REPORT_BRAND, *REPORT_MONTH, "purchase")
+
+
+def run_purchase_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour-of-day means of purchases over the report month."""
+    return hour_of_day_profile(_events_between(spark, base_dir, *REPORT_MONTH), *REPORT_MONTH, "purchase")
+
+
+def run_top_viewed_brands_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three brands by views per second-level category."""
+    return top_brands_per_category(_raw(spark, base_dir), event_type="view")
+
+
 def run_category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw events with their three category levels."""
     return category_levels(_raw(spark, base_dir))
@@ -330,6 +345,11 @@ SELECT hour(h)::INT AS hour_daily, avg(c) AS avg_count_daily, avg(s) AS avg_sum_
 FROM hourly GROUP BY ALL
 """
 
+PURCHASE_BRAND_SPLIT_SQL = BRAND_SPLIT_SQL.replace("GROUP BY", "AND event_type = 'purchase' GROUP BY")
+
+PURCHASE_HOUR_PROFILE_SQL = HOUR_OF_DAY_PROFILE_SQL.replace(
+    "  GROUP BY ALL)", "  AND event_type = 'purchase' GROUP BY ALL)")
+
 CATEGORY_LEVELS_SQL = """
 SELECT *, split_part(category_code, '.', 1) AS cat_1, split_part(category_code, '.', 2) AS cat_2,
        split_part(category_code, '.', 3) AS cat_3
@@ -347,6 +367,9 @@ ranked AS (
 SELECT cat_1, cat_2, brand, views, rank FROM ranked WHERE rank <= 3
 """
 
+TOP_VIEWED_BRANDS_PER_CATEGORY_SQL = TOP_BRANDS_PER_CATEGORY_SQL.replace(
+    "WHERE brand", "WHERE event_type = 'view' AND brand")
+
 CATEGORY_FUNNEL_SQL = """
 SELECT category_id, min(category_code) AS category_code,
        count(*) FILTER (WHERE event_type = 'view') AS views,

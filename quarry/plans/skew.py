@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.aggregates import count_by, count_rebalanced, count_salted
-from quarry.operators.joins import frequent_keys, join_auto, join_broadcast, join_skewed, join_sort_merge
+from quarry.operators.joins import frequent_keys, join_auto, join_skewed, join_sort_merge
 from quarry.operators.sampling import row_draw
 from quarry.session import run_folder
 from quarry.sources.schemas import CITY_EVENTS
@@ -92,17 +92,16 @@ def join_events_to_sample(events: DataFrame, sample: DataFrame, strategy: str =
     """Join city events to a one-column sample of event ids.
 
     ``strategy`` is ``auto`` (planner's choice by size), ``sort_merge`` or
-    ``broadcast`` (a size-checked broadcast of the sample). Null ids never
+    ``broadcast``. A sample grows with its table, so ``broadcast`` leaves it to
+    the planner too, which broadcasts a side of known small size. Null ids never
     match; repeated rows on either side multiply. All strategies give the
     same rows.
     """
     keys = sample.select("event_id").where(F.col("event_id").isNotNull())
-    if strategy == "auto":
+    if strategy in ("auto", "broadcast"):
         joined = join_auto(events, keys, "event_id")
     elif strategy == "sort_merge":
         joined = join_sort_merge(events, keys, "event_id")
-    elif strategy == "broadcast":
-        joined = join_broadcast(events, keys, "event_id")
     else:
         raise ValueError(f"unknown join strategy {strategy!r}")
     return joined.select(*CITY_COLUMNS)

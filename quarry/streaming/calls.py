@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.calls import COUNT_COLUMNS, delivery_lines, region_user_counts
 from quarry.sources.schemas import CALL_LINES, REGION_USER_COUNTS
-from quarry.streaming.partials import partials_batch_writer
+from quarry.streaming.partials import file_stream, partials_batch_writer
 
 
 def _reduce_lines(batch: DataFrame) -> DataFrame:
@@ -27,10 +27,9 @@ def _merge_counts(partials: DataFrame) -> DataFrame:
 
 def start_region_user_counts_stream(spark: SparkSession, source_dir: str, serving_path: str,
                                     state_dir: str, checkpoint_dir: str, available_now: bool = True,
-                                    max_files_per_trigger: int = 1) -> StreamingQuery:
+                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streaming count of calls per user, region and day."""
-    lines = (spark.readStream.schema(CALL_LINES)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    lines = file_stream(spark, CALL_LINES, source_dir, max_files_per_trigger)
     writer = partials_batch_writer(state_dir, serving_path, ["date", "region"], _reduce_lines, _merge_counts)
     stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")

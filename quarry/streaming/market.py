@@ -13,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.events import TABLE_COLUMNS, market_event_rejects, parse_market_events
 from quarry.plans.rollup import ROLLUP_COLUMNS
 from quarry.sources.schemas import EVENT_TYPES_DAILY, MARKET_EVENTS
-from quarry.streaming.partials import partials_batch_writer
+from quarry.streaming.partials import file_stream, partials_batch_writer
 
 
-def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw events as a stream of arriving Parquet files, oldest first."""
-    return (spark.readStream.schema(MARKET_EVENTS)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw events as a stream of arriving Parquet files, oldest first.
+
+    A batch takes all waiting files unless ``max_files_per_trigger`` is given.
+    """
+    return file_stream(spark, MARKET_EVENTS, source_dir, max_files_per_trigger)
 
 
 def _trigger(writer, available_now: bool):
@@ -28,7 +30,7 @@ def _trigger(writer, available_now: bool):
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, table_path: str, rejects_path: str,
                         checkpoint_dir: str, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the streaming ingest: events to a day-partitioned table, rejects aside.
 
     Both outputs are file sinks, whose commit log makes each micro-batch
@@ -67,7 +69,7 @@ def _merge_events(partials: DataFrame) -> DataFrame:
 
 def start_event_types_daily_stream(spark: SparkSession, source_dir: str, rollup_path: str,
                                    state_dir: str, checkpoint_dir: str, available_now: bool = True,
-                                   max_files_per_trigger: int = 1) -> StreamingQuery:
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streaming daily rollup.
 
     Partials hold event counts per (day, category, type, user); the rollup of

@@ -29,6 +29,14 @@ def _slice_predicate(slice_cols: Sequence[str], keys: list[tuple]) -> object:
     return cond
 
 
+def file_stream(spark, schema, source_dir: str, max_files_per_trigger: int | None):
+    """A stream of arriving Parquet files; a batch takes all that wait unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
+
+
 def partials_batch_writer(
     partials_path: str,
     serving_path: str,

@@ -6,6 +6,10 @@ import collections
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from quarry.operators.sampling import sample_keys
+from quarry.plans.profile import DOMAIN_TABLES, run_profile_tables
 from quarry.operators.aggregates import (
     count_by,
     count_non_null_by,
@@ -14,11 +18,9 @@ from quarry.operators.aggregates import (
     word_count,
 )
 from quarry.operators.joins import (
-    join_broadcast,
     join_salted,
     join_skewed,
     join_sort_merge,
-    side_fits,
 )
 from quarry.operators.sets import missing_partitions
 from quarry.operators.windows import consecutive_runs, top_n_per_group, top_n_with_ties
@@ -58,16 +60,10 @@ def test_join_strategies_agree_with_brute_force(spark):
     brute = sorted((lk, x, y) for lk, x in left.collect() for rk, y in right.collect()
                    if lk is not None and lk == rk)
     for joined in (left.join(right, "k"), join_sort_merge(left, right, "k"),
-                   join_broadcast(left, right, "k"), join_broadcast(left, right, "k", max_rows=1),
                    join_salted(left, right, "k", ["a"], 4), join_skewed(left, right, "k", ["a"])):
         assert sorted(map(tuple, joined.select("k", "x", "y").collect())) == brute
 
 
-def test_side_fits_stops_early(spark):
-    assert side_fits(spark.range(10), 10)
-    assert not side_fits(spark.range(11), 10)
-
-
 def test_top_n_per_group_and_ties(spark):
     df = spark.createDataFrame([("g", 5, "a"), ("g", 5, "b"), ("g", 4, "c"), ("h", 1, "d")],
                                "g string, v int, n string")
@@ -95,3 +91,27 @@ def test_count_non_null_by_drops_null_keys(spark):
     got = [tuple(r) for r in count_non_null_by(df, "k").collect()]
     assert got == [(1, 1, 1)]
     assert collections.Counter(df.columns) == collections.Counter(["k", "a", "b"])
+
+
+def test_salted_join_refuses_joins_that_keep_unmatched_right_rows(spark):
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    for how in ("right", "full"):
+        with pytest.raises(ValueError):
+            join_salted(rows, rows, "k", ["a"], 4, how)
+
+
+def test_sample_does_not_depend_on_where_rows_are_stored(spark, tmp_path):
+    rows = spark.range(400).selectExpr("cast(id % 100 as string) AS k")  # four copies of each row
+    rows.coalesce(1).write.parquet(f"{tmp_path}/a")
+    rows.repartition(7).write.parquet(f"{tmp_path}/b")
+    a, b = (sorted(r.k for r in sample_keys(spark.read.parquet(f"{tmp_path}/{n}"), "k", 0.3, 5).collect()) for n in "ab")
+    assert a == b and 80 < len(a) < 160
+    assert 0 < len({k for k in a if a.count(k) < 4})  # copies are drawn separately
+
+
+def test_profiles_of_folders_with_one_name(spark, tmp_path):
+    for parent, n in (("a", 3), ("b", 5)):
+        for table in DOMAIN_TABLES:
+            spark.range(n).write.parquet(f"{tmp_path}/{parent}/data/{table}.parquet")
+    for parent, n in (("a", 3), ("b", 5)):
+        assert {r.row_count for r in run_profile_tables(spark, f"{tmp_path}/{parent}/data").collect()} == {n}

@@ -17,6 +17,10 @@ PAIRS = {
     "price_histogram": (reports.run_price_histogram, reports.PRICE_HISTOGRAM_SQL),
     "price_histogram_views": (reports.run_price_histogram_views, reports.PRICE_HISTOGRAM_VIEWS_SQL),
     "brand_split": (reports.run_brand_split, reports.BRAND_SPLIT_SQL),
+    "purchase_brand_split": (reports.run_purchase_brand_split, reports.PURCHASE_BRAND_SPLIT_SQL),
+    "purchase_hour_profile": (reports.run_purchase_hour_profile, reports.PURCHASE_HOUR_PROFILE_SQL),
+    "top_viewed_brands_per_category": (reports.run_top_viewed_brands_per_category,
+                                       reports.TOP_VIEWED_BRANDS_PER_CATEGORY_SQL),
     "hourly_sales": (reports.run_hourly_sales, reports.HOURLY_SALES_SQL),
     "hourly_purchases": (reports.run_hourly_purchases, reports.HOURLY_PURCHASES_SQL),
     "hour_of_day_profile": (reports.run_hour_of_day_profile, reports.HOUR_OF_DAY_PROFILE_SQL),
