@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import EDGE, word_keys
-from quarry.llm.rows import id_and_text, read_table, steps, text_bytes
+from quarry.llm.rows import encoded, id_and_text, read_table, steps, text_bytes
 
 #: Items of one index; a larger benchmark takes several passes over the corpus.
 INDEX_ITEMS = 2048
@@ -164,8 +164,10 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _clean(index: ItemIndex):
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        out, number = np.ones(len(texts), dtype=bool), {}
-        out[[row[0] for row in _matches(index, [t.encode() for t in texts], number)]] = False
+        out, number, start = np.ones(len(texts), dtype=bool), {}, 0
+        for some in encoded(texts):
+            out[[start + row[0] for row in _matches(index, some, number)]] = False
+            start += len(some)
         return pd.Series(out)
 
     return clean

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,19 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def encoded(texts: Iterable[str], size: int = STEP_BYTES) -> Iterator[list[bytes]]:
+    """Texts as UTF-8 bytes, about ``size`` bytes of them at a time."""
+    held, total = [], 0
+    for text in texts:
+        held.append(text.encode())
+        total += len(held[-1])
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def steps(batches: Iterator[pa.RecordBatch], size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches of (doc_id, text) so that each holds about ``size`` bytes of text."""
     for batch in batches:

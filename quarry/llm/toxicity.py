@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import word_keys
-from quarry.llm.rows import id_and_text, read_table, steps, text_bytes
+from quarry.llm.rows import encoded, id_and_text, read_table, steps, text_bytes
 
 #: Labelled documents that the field is fitted on, at most; chosen by a hash.
 SAMPLE_DOCS = 4000
@@ -192,7 +192,7 @@ def without_toxic(docs: DataFrame, model: ToxicSpans) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores below one half."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([document_score(c) for c in model.tag([t.encode() for t in texts])], dtype="float64")
+        return pd.Series([document_score(c) for some in encoded(texts) for c in model.tag(some)], dtype="float64")
 
     return docs.where(score(F.coalesce("text", F.lit(""))) < 0.5)
 
