@@ -148,16 +148,14 @@ def reload_region_days(lines: DataFrame, table: str, start: dt.date, end: dt.dat
     """Recompute call counts for ``[start, end)`` and replace those slices.
 
     Every (date, region) slice of the range is replaced by its fresh counts
-    in one dynamic-overwrite job; slices of the range without lines are
-    dropped; slices outside the range are untouched. Rerunning, also after a
-    failed run, gives the same table. Returns the table after the run.
+    and slices of the range without lines are dropped, all in one step that
+    readers see at once; slices outside the range are untouched. Rerunning, also
+    after a failed run, gives the same table. Returns the table after the run.
     """
     spark = lines.sparkSession
     ensure_serving_table(spark, table)
     fresh = region_user_counts(delivery_lines(lines, start, end))
-    in_range = spark.table(table).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    requested = in_range.select("date", "region").unionByName(fresh.select("date", "region"))
-    replace_slices(fresh, table, ["date", "region"], requested)
+    replace_slices(fresh, table, lambda part: start.isoformat() <= (part["date"] or "") < end.isoformat())
     return spark.table(table).select(*COUNT_COLUMNS)
 
 

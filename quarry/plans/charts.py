@@ -12,13 +12,13 @@ millions of tracks sends at most ``n`` rows per task to the final ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions import artist_list, longest_run, release_year
 from quarry.functions.numeric import exact_mean, exact_ratio
 from quarry.operators.reshape import explode_list, unpivot_measures
 from quarry.operators.windows import consecutive_runs, gap_to_previous, running_group_id
-from quarry.operators.windows import top_n_per_group, top_n_with_ties
+from quarry.operators.windows import top_n_per_group
 from quarry.session import run_folder
 from quarry.sources.schemas import AUDIO_FEATURES, TRACKS
 from quarry.sources.tables import read_table
@@ -75,12 +75,21 @@ def artist_chart_entries(chart: DataFrame) -> DataFrame:
 def artist_chart_entries_with_ties(artist_rows: DataFrame, n: int = 100) -> DataFrame:
     """Chart entries per artist when each year's top ``n`` keeps ties.
 
-    Ranks run over track-artist rows with positive popularity, so a duet
-    takes two places; ``rank`` leaves gaps after ties.
+    Places are counted over track-artist rows with positive popularity, so a
+    duet takes two. A row is in if fewer than ``n`` rows of its year are more
+    popular. Rows are counted per year and popularity first, so each year's
+    least popularity follows from a few counts and ties never meet in one task.
     """
-    ranked = top_n_with_ties(artist_rows.where(F.col("popularity") > 0), ["release_year"],
-                             [F.col("popularity").desc()], n)
-    return ranked.groupBy("name_artist").agg(F.count(F.lit(1)).alias("count"))
+    rows = artist_rows.where(F.col("popularity") > 0)
+    above = Window.partitionBy("release_year").orderBy(F.col("popularity").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    least = (rows.groupBy("release_year", "popularity").count()
+             .withColumn("above", F.coalesce(F.sum("count").over(above), F.lit(0))).where(F.col("above") < n)
+             .groupBy(F.col("release_year").alias("year")).agg(F.min("popularity").alias("least")))
+    # one row per year, so at most 10,001
+    charting = rows.join(F.broadcast(least), F.col("release_year").eqNullSafe(F.col("year"))
+                         & (F.col("popularity") >= F.col("least")), "left_semi")
+    return charting.groupBy("name_artist").agg(F.count(F.lit(1)).alias("count"))
 
 
 def artist_chart_years(chart: DataFrame) -> DataFrame:

@@ -67,21 +67,12 @@ def backfill_event_types_daily(events: DataFrame, table: str) -> DataFrame:
     """
     spark = events.sparkSession
     ensure_rollup_table(spark, table)
-    missing = missing_rollup_days(events, spark.table(table))
-    # Semi join on the (small, date-valued) missing set: at most one row per
-    # day, so it is broadcast and the event scan streams past it.
-    todo = events.join(F.broadcast(missing), "event_date", "left_semi")
-    append_partitions(event_types_daily(todo), table)
+    # at most one value per calendar day; as a filter it prunes partitions of the events
+    missing = [row.event_date for row in missing_rollup_days(events, spark.table(table)).collect()]
+    append_partitions(event_types_daily(events.where(F.col("event_date").isin(missing))), table)
     return spark.table(table).select(*ROLLUP_COLUMNS)
 
 
-def date_range(spark: SparkSession, start: dt.date, end: dt.date, name: str = "event_date") -> DataFrame:
-    """One row per date in ``[start, end)``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.date_sub(F.lit(end), 1))).alias(name)
-    ).where(F.lit(start < end))
-
-
 def reload_event_types_days(events: DataFrame, table: str, start: dt.date, end: dt.date) -> DataFrame:
     """Recompute the rollup for dates in ``[start, end)`` and replace those days.
 
@@ -95,7 +86,7 @@ def reload_event_types_days(events: DataFrame, table: str, start: dt.date, end:
     ensure_rollup_table(spark, table)
     in_range = events.where((F.col("event_date") >= F.lit(start)) & (F.col("event_date") < F.lit(end)))
     fresh = event_types_daily(in_range)
-    replace_slices(fresh, table, ["event_date"], date_range(spark, start, end))
+    replace_slices(fresh, table, lambda day: start.isoformat() <= (day["event_date"] or "") < end.isoformat())
     return spark.table(table).select(*ROLLUP_COLUMNS)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import calls, rollup
 from quarry.plans.events import ingest_market_events, parse_market_events
+from quarry.sinks import tables
 from quarry.sinks.tables import append_partitions, create_partitioned_table, insert_if_absent
 from quarry.sources.schemas import MARKET_EVENTS, REGION_USER_COUNTS
 
@@ -127,6 +129,46 @@ def test_reload_region_days_is_idempotent_and_clears_empty_slices(spark):
     assert _sorted(calls.reload_region_days(lines, table, start, end)) == want
 
 
+def test_reload_that_fails_leaves_the_old_slices(spark, monkeypatch):
+    lines, table = _lines(spark), _table("failing")
+    calls.ensure_serving_table(spark, table)
+    old = [(dt.date(2023, 10, 5), "MSK", 1, 99), (dt.date(2023, 10, 6), "a=b/c %'d", 1, 3),
+           (dt.date(2023, 10, 9), "x y%'z", 2, 4), (dt.date(2023, 10, 9), None, 3, 5)]
+    append_partitions(spark.createDataFrame(old, REGION_USER_COUNTS), table)
+    days = dt.date(2023, 10, 5), dt.date(2023, 10, 8)
+
+    def fail(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_publish", fail)
+        with pytest.raises(RuntimeError):
+            calls.reload_region_days(lines, table, *days)
+    assert _sorted(spark.table(table).select(*calls.COUNT_COLUMNS)) == sorted(old, key=str)
+    want = sorted([(dt.date(2023, 10, 5), "MSK", 1, 2), (dt.date(2023, 10, 6), "SPB", 2, 1),
+                   (dt.date(2023, 10, 7), "KHB", 4, 1), *old[2:]], key=str)
+    assert _sorted(calls.reload_region_days(lines, table, *days)) == want
+
+
+def test_append_writes_one_small_file_per_day(spark):
+    table = _table("files")
+    rollup.ensure_rollup_table(spark, table)
+    rows = spark.range(4000).repartition(8).select(
+        F.date_add(F.lit(dt.date(2023, 1, 1)), (F.col("id") % 20).cast("int")).alias("event_date"),
+        F.col("id").alias("category_id"), F.lit("view").alias("event_type"),
+        F.lit(1).cast("long").alias("event_count"), F.lit(1).cast("long").alias("distinct_customer_count"))
+    append_partitions(rows, table)
+    assert len(spark.table(table).inputFiles()) == 20
+
+
+def test_append_region_day_counts_appends_again(spark):
+    table = _table("appended")
+    for runs in (1, 2):
+        added = calls.append_region_day_counts(_lines(spark), table, "MSK", dt.date(2023, 10, 5))
+        assert _sorted(added) == [(dt.date(2023, 10, 5), "MSK", 1, 2)]
+        assert spark.table(table).count() == runs
+
+
 def test_insert_if_absent_never_updates(spark):
     table = _table("absent")
     create_partitioned_table(spark, table, REGION_USER_COUNTS, ["date", "region"])
