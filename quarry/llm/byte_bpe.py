@@ -79,6 +79,8 @@ WITH RECURSIVE step(word, pos, id, live) AS (
 SELECT word, id FROM step WHERE NOT live ORDER BY word, pos
 """
 LONG_WORD_BYTES = 100
+#: Text bytes whose tokens are rows of one query.
+ENCODE_BYTES = 1 << 20
 
 DECODE_SQL = """
 SELECT doc, string_agg(bytes, '' ORDER BY pos) AS text
@@ -180,7 +182,7 @@ def _encoded(docs: DataFrame, ranks_path: str, schema: str, columns) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(lines)
-        for batch in steps(batches):
+        for batch in steps(batches, ENCODE_BYTES):
             ids = own.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns(ids, own.decode(ids))], names)
 
