@@ -74,7 +74,7 @@ def locate(contents: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray,
 def repeated_passages(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Where texts of ``keyed`` rows hold word sequences that start elsewhere too."""
     return recurring_spans(rows, window, min(ANCHOR_WORDS, window), word_numbers, cut_words,
-                           lambda anchors, doc_ids, starts, contents: locate(contents, window))
+                           lambda anchors, doc_ids, starts, contents: locate(contents, window), first_stays=False)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -6,6 +6,10 @@ name equal anchors at the same place, so a window can only recur where its
 anchor recurs. Neighbouring windows with one anchor form a region. Only regions
 whose anchor recurs are cut out and brought together with those of the same
 anchor; the rest of the corpus is shuffled as a few numbers, not as text.
+
+A passage that very many documents share would bring all its regions to one task.
+So each task sends on only the first few copies that it meets: they are enough to
+show what the others are.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +27,10 @@ from quarry.llm.rows import id_and_text, kept, steps, text_bytes
 
 #: Regions that one call to a shard function gets, unless one anchor has more.
 SHARD_ROWS = 40_000
+#: Anchors or contents that a task remembers before it starts anew.
+MEMORY_ENTRIES = 500_000
+#: Stands for a null doc_id, before all others.
+NO_ID = -1 << 63
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,6 +66,39 @@ def regions(symbols: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
     return grams[place[first]].view(np.int64), first, np.append(first[1:], len(place)) - 1
 
 
+def proven(anchors: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows come after two others of their anchor, and the anchors known for that.
+
+    ``common`` holds the anchors that earlier rows of the task made known.
+    """
+    order = np.argsort(anchors, kind="stable")
+    third = np.zeros(len(anchors), dtype=bool)
+    third[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
+    found = np.unique(anchors[third])
+    return third | np.isin(anchors, common), np.union1d(common, found) if len(common) < MEMORY_ENTRIES else found
+
+
+class Copies:
+    """Region contents that a task has sent on, to tell which further copies go as a whole.
+
+    If the first occurrence stays, a copy goes once an earlier one was sent. If all
+    occurrences go, two have to be sent, so that each shows that the other recurs.
+    """
+
+    def __init__(self, first_stays: bool):
+        self.first_stays, self.sent = first_stays, {}
+
+    def goes(self, content: bytes, place: tuple[int, int]) -> bool:
+        digest = xxhash.xxh3_128_digest(content)
+        before = self.sent.get(digest, ())
+        if (before and before[0] < place) if self.first_stays else len(before) == 2:
+            return True
+        if len(self.sent) >= MEMORY_ENTRIES:
+            self.sent, before = {}, ()
+        self.sent[digest] = (place,) if self.first_stays else (*before, place)
+        return False
+
+
 def text_keys(doc_id: Column, text: Column) -> dict[str, Column]:
     """The columns by which results find their text again."""
     return {"key": F.xxhash64(doc_id, text), "size": F.octet_length(text)}
@@ -68,31 +111,39 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable[[list[bytes]], list[np.ndarray]],
                     cut: Callable[[bytes, list[tuple[int, int]]], list[bytes]],
-                    shard: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+                    shard: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                    first_stays: bool) -> DataFrame:
     """``key``, ``size`` and ``spans`` (array of start, end in symbols) for texts with removed parts.
 
     ``rows`` come from ``keyed``. ``symbols`` turns texts into numbers, ``cut``
     takes the given symbol ranges out of a text. ``shard`` gets regions as
     arrays of anchor, doc_id and start, and their contents; all regions with one
-    anchor are in one call. It returns spans as arrays of region, start and end in it.
+    anchor are in one call, but for copies that are known to go as a whole. It
+    returns spans as arrays of region, start and end in it. ``first_stays`` says
+    whether it spares the occurrence of smallest doc_id and start.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(0, dtype=np.int64)
         for batch in steps(batches):
             found = [regions(s, window, anchor) for s in symbols(text_bytes(batch.column(1)))]
             n = [len(f[0]) for f in found]
             take = np.repeat(np.arange(batch.num_rows), n)
             a, b, c = (np.concatenate([f[i] for f in found]) for i in range(3))
+            sure, common = proven(a.astype(np.int64), common)
+            key = batch.column(2).take(pa.array(take))
+            spread = np.where(sure, key.to_numpy().astype(np.int32) | 1, 0).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a.astype(np.int64)), batch.column(2).take(pa.array(take)), batch.column(3).take(pa.array(take)),
-                 pa.array(b.astype(np.int32)), pa.array(c.astype(np.int32))], ["anchor", "key", "size", "a", "b"])
+                [pa.array(a.astype(np.int64)), pa.array(spread), key, batch.column(3).take(pa.array(take)),
+                 pa.array(b.astype(np.int32)), pa.array(c.astype(np.int32))], ["anchor", "spread", "key", "size", "a", "b"])
 
-    # a neighbour under the same anchor shows that it recurs
-    same = Window.partitionBy("anchor").orderBy("key")
-    wanted = kept(rows.mapInArrow(mark, "anchor long, key long, size int, a int, b int")
-              .withColumn("again", F.lag("a").over(same).isNotNull() | F.lead("a").over(same).isNotNull())
+    # a neighbour under the same anchor shows that it recurs; rows that need no such proof are spread out
+    same = Window.partitionBy("anchor", "spread").orderBy("key")
+    wanted = kept(rows.mapInArrow(mark, "anchor long, spread int, key long, size int, a int, b int")
+              .withColumn("again", (F.col("spread") != 0) | F.lag("a").over(same).isNotNull() | F.lead("a").over(same).isNotNull())
               .where("again").groupBy("key", "size").agg(F.collect_set(F.struct("a", "b", "anchor")).alias("parts")))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = Copies(first_stays)
         for batch in steps(batches):
             lists = batch.column(4)
             a, b, anchors = lists.flatten().flatten()
@@ -100,25 +151,36 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
             spans = list(zip(a.to_pylist(), (b.to_numpy() + window).tolist()))
             contents = [c for text, i, j in zip(text_bytes(batch.column(1)), [0, *ends], ends) for c in cut(text, spans[i:j])]
             at = pa.array(np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()))
+            doc_id, key, size = (batch.column(i).take(at) for i in (0, 2, 3))
+            places = zip(doc_id.fill_null(NO_ID).to_pylist(), a.to_pylist())
+            whole = pa.array([copies.goes(c, place) for c, place in zip(contents, places)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [anchors, batch.column(0).take(at), batch.column(2).take(at), batch.column(3).take(at), a,
-                 pa.array(contents, pa.binary())], ["anchor", "doc_id", "key", "size", "a", "content"])
+                [pc.if_else(whole, key, anchors), doc_id, key, size, a, pa.array([j for _, j in spans], pa.int32()),
+                 pc.if_else(whole, pa.scalar(None, pa.binary()), pa.array(contents, pa.binary()))],
+                ["anchor", "doc_id", "key", "size", "a", "b", "content"])
 
     parts = (rows.join(wanted, ["key", "size"]).select("doc_id", "text", "key", "size", "parts")
-             .mapInArrow(take, "anchor long, doc_id long, key long, size int, a int, content binary"))
+             .mapInArrow(take, "anchor long, doc_id long, key long, size int, a int, b int, content binary"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(table: pa.Table) -> pa.RecordBatch:
-            table = table.combine_chunks()
-            numbers = [table.column(c).cast(pa.int64()).fill_null(-1 << 63).to_numpy() for c in ("anchor", "doc_id", "a")]
-            region, start, end = shard(*numbers, table.column("content").to_pylist())
-            at, base = pa.array(region), numbers[2][region]
-            span = np.stack([start + base, end + base], axis=1).astype(np.int32).ravel()
+        def spans_in(table: pa.Table, region: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+            at, span = pa.array(region), np.stack([start, end], axis=1).astype(np.int32).ravel()
             return pa.RecordBatch.from_arrays(
                 [table.column("key").take(at).combine_chunks(), table.column("size").take(at).combine_chunks(),
                  pa.ListArray.from_arrays(np.arange(0, len(span) + 1, 2, dtype=np.int32), pa.array(span))],
                 ["key", "size", "span"])
 
+        def results(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            goes = pc.is_null(table.column("content"))
+            whole, table = table.filter(goes), table.filter(pc.invert(goes)).combine_chunks()
+            if whole.num_rows:
+                yield spans_in(whole, np.arange(whole.num_rows), whole.column("a").to_numpy(), whole.column("b").to_numpy())
+            if table.num_rows:
+                numbers = [table.column(c).cast(pa.int64()).fill_null(NO_ID).to_numpy() for c in ("anchor", "doc_id", "a")]
+                region, start, end = shard(*numbers, table.column("content").to_pylist())
+                base = numbers[2][region]
+                yield spans_in(table, region, start + base, end + base)
+
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -127,10 +189,10 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
                 anchors = table.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchors, anchors[-1]))
                 if whole:
-                    yield results(table.slice(0, whole))
+                    yield from results(table.slice(0, whole))
                     held = table.slice(whole).to_batches()
         if held:
-            yield results(pa.Table.from_batches(held))
+            yield from results(pa.Table.from_batches(held))
 
     spans = (parts.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare, "key long, size int, span array<int>"))

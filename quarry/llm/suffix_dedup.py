@@ -196,7 +196,8 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataF
         rows, window, min(ANCHOR_BYTES, window),
         lambda texts: [np.frombuffer(t, dtype=np.uint8).astype(np.uint64) for t in texts],
         lambda text, parts: [text[a:b] for a, b in parts],
-        lambda anchors, doc_ids, starts, contents: later_strings(anchors, doc_ids, starts, contents, window))
+        lambda anchors, doc_ids, starts, contents: later_strings(anchors, doc_ids, starts, contents, window),
+        first_stays=True)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):

@@ -32,6 +32,7 @@ def made_up_texts() -> list[tuple]:
     texts += [texts[0], texts[0], texts[1] + " end", shared, prose(20) + " " + shared + " " + prose(10), long,
               long[:3000] + "x" + long[3001:], long + " " + long, None, "", " \n\t", "one", "it's  ÉÉ 日本語 \x1c\x85 42",
               "z" * 5000, "ab " * 400]
+    texts += [prose(5) + " " + shared + " " + prose(5) for _ in range(15)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[4]), (None, None), (7, "other text")]
     return [(i, t, "clash", 1) for i, t in rows]
 
