@@ -45,30 +45,41 @@ def cut_words(text: bytes, parts: list[tuple[int, int]]) -> list[bytes]:
 
 
 def locate(contents: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word spans that lie in recurring windows: region, start and end."""
+    """The word spans that lie in recurring windows: region, start and end.
+
+    Equal contents are streamed once; what is found in one holds for all of them.
+    """
+    place: dict[bytes, int] = {}
+    which = np.array([place.setdefault(c, len(place)) for c in contents])
+    copies = np.bincount(which)
     number: dict[bytes, int] = {}
-    sequences = [tuple(number.setdefault(w, len(number) + 1) for w in c.split()) for c in contents]
+    sequences = [tuple([number.setdefault(w, len(number) + 1) for w in c.split()]) for c in place]
     sizes = np.array([len(s) for s in sequences])
     every = np.fromiter((x for s in sequences for x in s), dtype=np.uint64, count=int(sizes.sum()))
-    hashes = runs_hash(every, window)
-    inside = np.concatenate([np.arange(b - n, b - window + 1) for b, n in zip(np.cumsum(sizes).tolist(), sizes.tolist())])
-    _, where, times = np.unique(hashes[inside], return_inverse=True, return_counts=True)
-    again = times[where] > 1
+    starts = sizes - window + 1
+    first = np.cumsum(starts) - starts
+    inside = np.arange(starts.sum()) + np.repeat(np.cumsum(sizes) - sizes - first, starts)
+    _, where = np.unique(runs_hash(every, window)[inside], return_inverse=True)
+    again = np.bincount(where, weights=np.repeat(copies, starts))[where] > 1
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    start = 0
-    for sequence in sequences:
-        n = len(sequence) - window + 1
-        edges = np.flatnonzero(np.diff(again[start:start + n].astype(np.int8), prepend=0, append=0)).tolist()
-        for a, b in zip(edges[::2], edges[1::2]):
-            automaton.add_word(sequence[a:b + window - 1], b - a + window - 1)
-        start += n
+    edge = np.zeros(len(again) + 1, dtype=bool)
+    edge[first] = edge[-1] = True
+    begin = np.flatnonzero(again & (edge[:-1] | ~np.roll(again, 1)))
+    end = np.flatnonzero(again & (edge[1:] | ~np.roll(again, -1))) + 1
+    of = np.searchsorted(first, begin, side="right") - 1
+    for i, a, b in zip(of.tolist(), (begin - first[of]).tolist(), (end - first[of]).tolist()):
+        automaton.add_word(sequences[i][a:b + window - 1], b - a + window - 1)
     found = []
     if len(automaton):
         automaton.make_automaton()
         found = [(i, end + 1 - n, end + 1) for i, s in enumerate(sequences) for end, n in automaton.iter(s)]
-    region, start, end = np.array(found, dtype=np.int64).reshape(-1, 3).T
-    return region, start, end
+    content, start, end = np.array(found, dtype=np.int64).reshape(-1, 3).T
+    times = copies[content]
+    regions = np.argsort(which, kind="stable")
+    skip = np.cumsum(times) - times
+    at = np.repeat((np.cumsum(copies) - copies)[content] - skip, times) + np.arange(times.sum())
+    return regions[at], np.repeat(start, times), np.repeat(end, times)
 
 
 def repeated_passages(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
