@@ -10,6 +10,7 @@ any store, and a lost task leaves no half-written file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.pieces import PIECE, Remembered
-from quarry.llm.rows import id_and_text, read_table, steps
+from quarry.llm.pieces import Remembered
+from quarry.llm.rows import id_and_text, read_table, steps, text_bytes
 from quarry.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: A point or comma at the end of a word, which tokenizers set apart anyway.
+WORD_END = re.compile(rb"([.,])(?<=[a-z].)(?=[ \t-\r])")
 BLOCK_SCHEMA = "part int, start long, bits int, doc_ids array<long>, counts array<int>, packed binary"
 
 
@@ -56,9 +59,9 @@ def _encoder(definition: str) -> Remembered:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(pieces), 10_000):
-            for one in tokenizer.encode_batch_fast(pieces[i:i + 10_000], add_special_tokens=False):
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        for i in range(0, len(words), 10_000):
+            for one in tokenizer.encode_batch_fast([w.decode() for w in words[i:i + 10_000]], add_special_tokens=False):
                 yield np.array(one.ids, dtype="<u4").tobytes()
 
     return Remembered(encode)
@@ -69,17 +72,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     Rows are written in ascending doc_id order, null ids first; rows of one id
     are ordered by their text. Null texts count as empty. ``tokenizer_path`` is
-    read on the driver; the file is a few MB.
+    read on the driver; the file is a few MB. Its tokenizer must give the same ids
+    for any white space between words and for either case of A to Z, so that each
+    word is encoded once.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
-    highest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)
+    tokenizer = Tokenizer.from_str(definition)
+    if tokenizer.encode("\n Two  WORDS, ").ids != tokenizer.encode("two words ,").ids:
+        raise ValueError(f"ids of {tokenizer_path} depend on case or white space")
+    highest = max(tokenizer.get_vocab_size() - 1, end_id)
     bits, end = highest.bit_length(), np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, start = _encoder(definition), TaskContext.get().partitionId(), 0
         for batch in steps(batches):
-            ids = [x + end for x in encode.join([PIECE.findall(x) for x in batch.column(1).to_pylist()])]
+            ids = [x + end for x in encode.join([WORD_END.sub(rb" \1", x.lower()).split() for x in text_bytes(batch.column(1))])]
             counts = [len(x) // 4 for x in ids]
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "start": start, "bits": bits, "doc_ids": batch.column(0).to_pylist(),
