@@ -9,6 +9,7 @@ the offending spans and the document's score.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -36,13 +37,22 @@ def features(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"-" for n in reversed(STEM_BYTES) if n <= len(word))] if word else []
 
 
-def telling_features(docs: list[tuple[bytes, int]], least_docs: int = 5, least_part: float = 0.05,
-                     least_precision: float = 0.8) -> list[bytes]:
+def chance_of_signs(signs: int, others: int, share: float) -> float:
+    """The chance that at least ``signs`` of the documents are toxic, if each one is with chance ``share``."""
+    n = signs + others
+    ways = (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) for k in range(signs, n + 1))
+    return sum(math.exp(w + k * math.log(share) + (n - k) * math.log1p(-share)) for k, w in enumerate(ways, signs))
+
+
+def telling_features(docs: list[tuple[bytes, int]], least_docs: int = 5, least_precision: float = 0.8,
+                     most_by_chance: float = 0.05) -> list[bytes]:
     """Words and word beginnings that tell toxic documents from clean ones.
 
-    They are in at least ``least_docs`` and ``least_part`` of the toxic documents,
-    and most documents that have them are toxic. Rarer ones would mostly be
-    names and topics that happen to occur in a few toxic documents.
+    They are in at least ``least_docs`` toxic documents, most documents that have
+    them are toxic, and so many are that chance does not explain it: of all
+    features together, ``most_by_chance`` would pass by chance. How common a
+    feature is among all toxic documents does not matter, so the toxic words of
+    a language or topic with few documents count too.
 
     A document counts for a word only if it puts the word between neighbours
     that no earlier document had. So a group of copies, whole or in part, does not
@@ -50,16 +60,20 @@ def telling_features(docs: list[tuple[bytes, int]], least_docs: int = 5, least_p
     """
     seen: set[tuple[bytes, ...]] = set()
     counts = (Counter(), Counter())
-    toxic_docs = 0
+    sizes = [0, 0]
     for text, toxic in sorted(set(docs)):
         words = [b"", *word_keys(text), b""]
         contexts = set(zip(words, words[1:], words[2:])) - seen
         seen |= contexts
         counts[toxic].update({f for word in {c[1] for c in contexts} for f in features(word)})
-        toxic_docs += toxic
+        sizes[toxic] += 1
     clean, dirty = counts
-    return sorted(f for f, n in dirty.items() if n >= max(least_docs, least_part * toxic_docs)
-                  and n / (n + clean[f]) >= least_precision)
+    if not all(sizes):
+        return []
+    share = sizes[1] / sum(sizes)
+    limit = most_by_chance / max(1, len(clean.keys() | dirty.keys()))
+    return sorted(f for f, n in dirty.items() if n >= least_docs and n / (n + clean[f]) >= least_precision
+                  and chance_of_signs(n, clean[f], share) <= limit)
 
 
 def messages(step: np.ndarray) -> np.ndarray:

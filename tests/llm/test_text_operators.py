@@ -194,6 +194,19 @@ def test_toxicity_on_held_out_labels(spark, sf01):
     assert sum((r.score >= 0.5) == r.toxic for r in found) / len(found) > 0.94
 
 
+def test_toxic_words_of_a_small_language_count():
+    """Invented texts: 400 toxic ones of one language, 18 of another, and as many clean ones."""
+    rng = random.Random(3)
+    docs = []
+    for letters, n, sign in (("abcde", 400, "grubzok"), ("uvwxy", 18, "mifplut")):
+        words = ["".join(rng.choices(letters, k=3)) for _ in range(100)]
+        docs += [(" ".join([*rng.choices(words, k=8), *[sign] * toxic, *rng.choices(words, k=8)]).encode(), toxic)
+                 for toxic in (0, 1) for _ in range(n)]
+    found = toxicity.telling_features(docs)
+    assert {b"grubzok", b"mifplut"} <= set(found)
+    assert {f[:4] for f in found} == {b"grub", b"mifp"}
+
+
 def test_operators_take_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     model = toxicity.fit([])
