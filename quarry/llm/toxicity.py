@@ -198,8 +198,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
 
 
 def document_score(chance: np.ndarray) -> float:
-    """The chance that at least one word is toxic."""
-    return float(-np.expm1(np.log1p(-np.minimum(chance, 1 - 1e-12)).sum()))
+    """The chance that at least one word of the toxic spans is toxic; without spans, that of the likeliest word.
+
+    The tiny chances of all other words are left out: over a long text they would
+    add up, and length alone would make it toxic.
+    """
+    hot = chance[chance >= SPAN_MARGINAL]
+    return float(-np.expm1(np.log1p(-np.minimum(hot, 1 - 1e-12)).sum()) if len(hot) else chance.max(initial=0.0))
 
 
 def without_toxic(docs: DataFrame, model: ToxicSpans) -> DataFrame:
@@ -214,8 +219,8 @@ def without_toxic(docs: DataFrame, model: ToxicSpans) -> DataFrame:
 def toxic_documents(docs: DataFrame, model: ToxicSpans) -> DataFrame:
     """``doc_id``, ``score`` and ``spans`` for each row of ``docs``.
 
-    The score is the chance that at least one word is toxic. ``spans`` lists
-    runs of toxic words as (first word, words, mean marginal). A text without
+    The score is that of ``document_score``. ``spans`` lists runs of toxic
+    words as (first word, words, mean marginal). A text without
     words, null or empty, scores 0 and has no spans. Repeated rows are scored
     each.
     """

@@ -207,6 +207,12 @@ def test_toxic_words_of_a_small_language_count():
     assert {f[:4] for f in found} == {b"grub", b"mifp"}
 
 
+def test_length_alone_does_not_make_a_text_toxic():
+    model = toxicity.ToxicSpans({b"grubzok": 5.0}, -12.0, np.zeros((2, 2)))
+    clean = b"word " * 1_000_000
+    assert [toxicity.document_score(c) >= 0.5 for c in model.tag([clean, clean + b"grubzok"])] == [False, True]
+
+
 def test_operators_take_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     model = toxicity.fit([])
