@@ -9,7 +9,9 @@ anchor; the rest of the corpus is shuffled as a few numbers, not as text.
 
 A passage that very many documents share would bring all its regions to one task.
 So each task sends on only the first few copies that it meets: they are enough to
-show what the others are.
+show what the others are. Regions at the edge of such a passage also hold words of
+their own text, so they all differ. Where an anchor has very many regions, they
+are therefore taken apart, and each window is compared by its digest alone.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.rows import id_and_text, kept, steps, text_bytes
 
-#: Regions that one call to a shard function gets, unless one anchor has more.
+#: Regions that one call to a shard function gets, about; an anchor with more is taken apart into windows.
 SHARD_ROWS = 40_000
 #: Anchors or contents that a task remembers before it starts anew.
 MEMORY_ENTRIES = 500_000
@@ -79,7 +81,7 @@ def proven(anchors: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Copies:
-    """Region contents that a task has sent on, to tell which further copies go as a whole.
+    """Digests of contents that a task has sent on, to tell which further copies go as a whole.
 
     If the first occurrence stays, a copy goes once an earlier one was sent. If all
     occurrences go, two have to be sent, so that each shows that the other recurs.
@@ -88,8 +90,7 @@ class Copies:
     def __init__(self, first_stays: bool):
         self.first_stays, self.sent = first_stays, {}
 
-    def goes(self, content: bytes, place: tuple[int, int]) -> bool:
-        digest = xxhash.xxh3_128_digest(content)
+    def goes(self, digest: bytes, place: tuple[int, int]) -> bool:
         before = self.sent.get(digest, ())
         if (before and before[0] < place) if self.first_stays else len(before) == 2:
             return True
@@ -99,6 +100,35 @@ class Copies:
         return False
 
 
+def single_windows(numbers: list[np.ndarray], places: list[tuple[int, int]], window: int,
+                   copies: Copies) -> Iterator[tuple[int, int, int, bytes | None]]:
+    """Region, start, end and digest of each window; runs of windows known to go come as one, without a digest."""
+    for region, (symbols, (doc_id, start)) in enumerate(zip(numbers, places)):
+        data, width = symbols.tobytes(), symbols.itemsize
+        begin, n = None, len(symbols) - window + 1
+        for i in range(n):
+            digest = xxhash.xxh3_128_digest(data[i * width:(i + window) * width])
+            if copies.goes(digest, (doc_id, start + i)):
+                begin = i if begin is None else begin
+                continue
+            if begin is not None:
+                yield region, start + begin, start + i - 1 + window, None
+                begin = None
+            yield region, start + i, start + i + window, digest
+        if begin is not None:
+            yield region, start + begin, start + n - 1 + window, None
+
+
+def recurring_windows(digests: pa.Array, doc_ids: np.ndarray, starts: np.ndarray, first_stays: bool) -> np.ndarray:
+    """Which of some single windows go, as all that share a digest are here."""
+    which = digests.dictionary_encode().indices.to_numpy()
+    if not first_stays:
+        return np.flatnonzero(np.bincount(which)[which] > 1)
+    order = np.lexsort((starts, doc_ids, which))
+    lead = order[np.searchsorted(which[order], which)]
+    return np.flatnonzero((doc_ids != doc_ids[lead]) | (starts != starts[lead]))
+
+
 def text_keys(doc_id: Column, text: Column) -> dict[str, Column]:
     """The columns by which results find their text again."""
     return {"key": F.xxhash64(doc_id, text), "size": F.octet_length(text)}
@@ -119,8 +149,9 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
     takes the given symbol ranges out of a text. ``shard`` gets regions as
     arrays of anchor, doc_id and start, and their contents; all regions with one
     anchor are in one call, but for copies that are known to go as a whole. It
-    returns spans as arrays of region, start and end in it. ``first_stays`` says
-    whether it spares the occurrence of smallest doc_id and start.
+    returns spans as arrays of region, start and end in it. Anchors with more than
+    ``SHARD_ROWS`` regions never reach it. ``first_stays`` says whether the
+    occurrence of smallest doc_id and start is spared.
     """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.zeros(0, dtype=np.int64)
@@ -142,8 +173,12 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
               .withColumn("again", (F.col("spread") != 0) | F.lag("a").over(same).isNotNull() | F.lead("a").over(same).isNotNull())
               .where("again").groupBy("key", "size").agg(F.collect_set(F.struct("a", "b", "anchor")).alias("parts")))
 
+    counts = wanted.select(F.explode("parts.anchor").alias("anchor")).groupBy("anchor").count()
+    busy = np.array([r.anchor for r in counts.where(F.col("count") > SHARD_ROWS).collect()], dtype=np.int64)
+    columns = ["anchor", "doc_id", "key", "size", "a", "b", "content", "single"]
+
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies = Copies(first_stays)
+        copies, window_copies = Copies(first_stays), Copies(first_stays)
         for batch in steps(batches):
             lists = batch.column(4)
             a, b, anchors = lists.flatten().flatten()
@@ -152,15 +187,28 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
             contents = [c for text, i, j in zip(text_bytes(batch.column(1)), [0, *ends], ends) for c in cut(text, spans[i:j])]
             at = pa.array(np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()))
             doc_id, key, size = (batch.column(i).take(at) for i in (0, 2, 3))
-            places = zip(doc_id.fill_null(NO_ID).to_pylist(), a.to_pylist())
-            whole = pa.array([copies.goes(c, place) for c, place in zip(contents, places)], pa.bool_())
+            places = list(zip(doc_id.fill_null(NO_ID).to_pylist(), a.to_pylist()))
+            goes = np.array([copies.goes(xxhash.xxh3_128_digest(c), place) for c, place in zip(contents, places)], dtype=bool)
+            apart = np.isin(anchors.to_numpy(), busy) & ~goes
+            whole = pa.array(goes)
             yield pa.RecordBatch.from_arrays(
                 [pc.if_else(whole, key, anchors), doc_id, key, size, a, pa.array([j for _, j in spans], pa.int32()),
-                 pc.if_else(whole, pa.scalar(None, pa.binary()), pa.array(contents, pa.binary()))],
-                ["anchor", "doc_id", "key", "size", "a", "b", "content"])
+                 pc.if_else(whole, pa.scalar(None, pa.binary()), pa.array(contents, pa.binary())),
+                 pa.array(np.zeros(len(goes), dtype=bool))], columns).filter(pa.array(~apart))
+            apart = np.flatnonzero(apart)
+            for some in np.split(apart, range(1000, len(apart), 1000)):
+                found = list(single_windows(symbols([contents[i] for i in some]), [places[i] for i in some], window, window_copies))
+                if found:
+                    region, start, end, digest = zip(*found)
+                    at = pa.array(some[list(region)])
+                    own = key.take(at)
+                    anchor = [k if d is None else int.from_bytes(d[:8], "little", signed=True) for k, d in zip(own.to_pylist(), digest)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchor, pa.int64()), doc_id.take(at), own, size.take(at), pa.array(start, pa.int32()),
+                         pa.array(end, pa.int32()), pa.array(digest, pa.binary()), pa.array(np.ones(len(at), dtype=bool))], columns)
 
     parts = (rows.join(wanted, ["key", "size"]).select("doc_id", "text", "key", "size", "parts")
-             .mapInArrow(take, "anchor long, doc_id long, key long, size int, a int, b int, content binary"))
+             .mapInArrow(take, "anchor long, doc_id long, key long, size int, a int, b int, content binary, single boolean"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans_in(table: pa.Table, region: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
@@ -172,9 +220,14 @@ def recurring_spans(rows: DataFrame, window: int, anchor: int, symbols: Callable
 
         def results(table: pa.Table) -> Iterator[pa.RecordBatch]:
             goes = pc.is_null(table.column("content"))
-            whole, table = table.filter(goes), table.filter(pc.invert(goes)).combine_chunks()
+            whole, table = table.filter(goes), table.filter(pc.invert(goes))
             if whole.num_rows:
                 yield spans_in(whole, np.arange(whole.num_rows), whole.column("a").to_numpy(), whole.column("b").to_numpy())
+            single, table = table.filter(table.column("single")), table.filter(pc.invert(table.column("single"))).combine_chunks()
+            if single.num_rows:
+                doc_ids, start, end = (single.column(c).cast(pa.int64()).fill_null(NO_ID).to_numpy() for c in ("doc_id", "a", "b"))
+                again = recurring_windows(single.column("content").combine_chunks(), doc_ids, start, first_stays)
+                yield spans_in(single, again, start[again], end[again])
             if table.num_rows:
                 numbers = [table.column(c).cast(pa.int64()).fill_null(NO_ID).to_numpy() for c in ("anchor", "doc_id", "a")]
                 region, start, end = shard(*numbers, table.column("content").to_pylist())

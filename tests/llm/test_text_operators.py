@@ -14,8 +14,8 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from quarry.llm import (byte_bpe, decontamination, mixing_lm, phrase_dedup, simhash, suffix_dedup, token_counts,
-                        token_files, toxicity)
+from quarry.llm import (byte_bpe, decontamination, mixing_lm, phrase_dedup, regions, simhash, suffix_dedup,
+                        token_counts, token_files, toxicity)
 from quarry.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, key string, spans int"
@@ -132,6 +132,26 @@ def test_earlier_strings_equal_brute_force(docs):
     assert ordered((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == ordered(want)
 
 
+def test_busy_anchors_are_taken_apart(spark, docs, monkeypatch):
+    """Many texts share a passage between words of their own; no shard gets all their regions."""
+    rng = random.Random(8)
+    own = lambda: " ".join(str(rng.random()) for _ in range(40))
+    shared = " ".join(str(i) for i in range(50))
+    rows = phrase_dedup.keyed(spark.createDataFrame([(i, f"{own()} {shared} {own()}") for i in range(200)], "doc_id long, text string"))
+    monkeypatch.setattr(regions, "SHARD_ROWS", 20)
+
+    def shard(anchors, doc_ids, starts, contents):
+        assert np.unique(anchors, return_counts=True)[1].max() <= 20
+        return phrase_dedup.locate(contents, 35)
+
+    found = regions.recurring_spans(rows, 35, 8, phrase_dedup.word_numbers, phrase_dedup.cut_words, shard, first_stays=False).collect()
+    assert len(found) == 200
+    assert all(np.flatnonzero(regions.covered(r.spans, 130)).tolist() == list(range(40, 90)) for r in found)
+    monkeypatch.setattr(regions, "SHARD_ROWS", 1)
+    test_repeated_passages_equal_brute_force(docs)
+    test_earlier_strings_equal_brute_force(docs)
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(1)
     for _ in range(500):
