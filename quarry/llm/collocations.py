@@ -53,10 +53,11 @@ def suffixes(texts: list[bytes], max_words: int = MAX_WORDS) -> tuple[list[bytes
 
 def merged(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct suffixes of a grid, and how often each occurs."""
-    code = np.zeros(grid.shape[1], dtype=np.int64)
-    for row in grid:
+    code = grid[0]
+    for row in grid[1:-1]:
         code = np.unique(code * (row.max(initial=0) + 1) + row, return_inverse=True)[1]
-    _, first, times = np.unique(code, return_index=True, return_counts=True)
+    last = code * (grid[-1].max(initial=0) + 1) + grid[-1]
+    _, first, times = np.unique(last, return_index=True, return_counts=True)
     return grid[:, first], times
 
 
@@ -90,7 +91,8 @@ class Routes:
 
     def frequent(self, grid: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Routes of prefixes that at least ``least`` suffixes share, and their counts."""
-        route, at = np.full(grid.shape[1], self.start), np.arange(grid.shape[1])
+        at = np.flatnonzero(np.bincount(grid[0])[grid[0]] >= least)
+        route = np.full(len(at), self.start)
         for words in grid[:-1]:
             route = self.longer(route, words[at])
             found, which, times = np.unique(route, return_inverse=True, return_counts=True)
