@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ["events", "rollup", "reports", "charts", "skew", "calls", "profile"]
+PLAN_MODULES = ["events", "rollup", "reports", "charts", "skew", "calls", "profile", "products", "similar"]
 
 
 def find_job(name: str):

@@ -73,3 +73,19 @@ def consecutive_runs(df: DataFrame, by: str | Sequence[str], value: str) -> Data
             .agg(F.min(value).alias("start"), F.max(value).alias("end"))
             .withColumn("length", F.col("end") - F.col("start") + 1)
             .drop("_island"))
+
+
+def neighbour_value(df: DataFrame, by: str | Sequence[str], order: str, value: str, part: str, name: str,
+                    ahead: bool = False) -> DataFrame:
+    """Add the ``value`` of the row before (or, with ``ahead``, after) each row of a group.
+
+    ``part`` cuts a group into ranges of ``order``, so that no task sorts more than one
+    range: rows at the edge of a range get theirs from the nearest range that has
+    rows. ``order`` must be unique within a group and ``value`` not null.
+    """
+    keys = _cols(by)
+    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    edges = df.groupBy(*keys, part).agg(edge(value, order).alias("_edge")).withColumn(
+        "_edge", step("_edge").over(Window.partitionBy(*keys).orderBy(part)))
+    inside = df.withColumn(name, step(value).over(Window.partitionBy(*keys, part).orderBy(order)))
+    return inside.join(edges, [*keys, part]).withColumn(name, F.coalesce(name, "_edge")).drop("_edge")

@@ -159,6 +159,50 @@ def reload_region_days(lines: DataFrame, table: str, start: dt.date, end: dt.dat
     return spark.table(table).select(*COUNT_COLUMNS)
 
 
+def catch_up_call_slices(files: DataFrame, lines: DataFrame, table: str, since: dt.datetime) -> DataFrame:
+    """Reload the (date, region) slices that got a delivery at or after ``since``.
+
+    ``files`` is the listing of the landing folder and ``since`` the time of the last run
+    (with its time zone). A slice that got a late file is counted anew from all its
+    files, early ones too; the others are left alone. All slices change in one step, so a
+    run that fails changes nothing, and a rerun gives the same table. Returns the table.
+    """
+    spark = lines.sparkSession
+    ensure_serving_table(spark, table)
+    delivered = deliveries(files)
+    # one row for each slice that changed
+    changed = delivered.where(F.col("modified_at") >= F.timestamp_seconds(F.lit(since.timestamp()))) \
+        .select("date", "region").distinct().collect()
+    if changed:
+        days = [r.date for r in changed]
+        slices = spark.createDataFrame(changed, "date date, region string")
+        paths = delivered.join(slices, ["date", "region"], "left_semi").select("path")
+        within = delivery_lines(lines, min(days), max(days) + dt.timedelta(days=1))
+        late = {(r.date.isoformat(), r.region) for r in changed}
+        replace_slices(region_user_counts(within.join(paths, "path", "left_semi")), table,
+                       lambda part: (part["date"], part["region"]) in late)
+    return spark.table(table).select(*COUNT_COLUMNS)
+
+
+def call_delivery_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files, empty files, lines and unusable lines of every region on every day.
+
+    The days run from the first to the last delivery of any region, so a day on which a
+    region delivered nothing shows with zeros. Lines of files that are not listed are
+    left out. Lines are counted for each file before they meet the listing.
+    """
+    by_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"),
+                                        F.count_if(whole_number("user_id").isNull()).alias("rejected_lines"))
+    found = (deliveries(files).join(by_file, "path", "left").groupBy("date", "region")
+             .agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+                  F.sum("lines").alias("lines"), F.sum("rejected_lines").alias("rejected_lines")))
+    days = found.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    # one row for each region and calendar day, however many files there are
+    calendar = found.select("region").distinct().crossJoin(days)
+    return calendar.join(found, ["date", "region"], "left").na.fill(0).select(
+        "date", "region", "files", "empty_files", "lines", "rejected_lines")
+
+
 def append_region_day_counts(lines: DataFrame, table: str, region: str, day: dt.date) -> DataFrame:
     """Count calls per user for one region and day and append to ``table``.
 
@@ -212,6 +256,11 @@ def run_drop_file_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_file_sizes(_files(spark, base_dir))
 
 
+def run_call_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries of every region on every day of the landing folder's span."""
+    return call_delivery_audit(read_table(spark, base_dir, "drop_files"), read_table(spark, base_dir, "call_lines"))
+
+
 def run_late_drop_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries two or more days late."""
     return late_drop_files(_files(spark, base_dir))
@@ -332,3 +381,18 @@ SELECT path, region, date, modified_at,
 FROM ({DELIVERIES_SQL})
 WHERE (CAST(timezone('UTC', modified_at) AS DATE) - date) >= 2
 """
+
+CALL_DELIVERY_AUDIT_SQL = r"""
+WITH d AS (SELECT *, regexp_extract(path, '([^/]+)/[^/]+$', 1) AS region,
+                  TRY_CAST(regexp_extract(path, '[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$', 1) AS DATE) AS date
+           FROM drop_files),
+f AS (SELECT * FROM d WHERE date IS NOT NULL),
+l AS (SELECT path, count(*) AS lines, count(*) FILTER (
+        WHERE NOT coalesce(regexp_full_match(trim(user_id), '[+-]?[0-9]+'), false)) AS rejected FROM call_lines GROUP BY path),
+g AS (SELECT date, region, count(*) AS files, count(*) FILTER (WHERE size_bytes = 0) AS empty_files,
+             sum(lines) AS lines, sum(rejected) AS rejected_lines FROM f LEFT JOIN l USING (path) GROUP BY ALL),
+c AS (SELECT region, CAST(day AS DATE) AS date FROM (SELECT DISTINCT region FROM f),
+        (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS day FROM f))
+SELECT date, region, coalesce(files, 0), coalesce(empty_files, 0), coalesce(lines, 0), coalesce(rejected_lines, 0)
+FROM c LEFT JOIN g USING (date, region)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions import (
     category_level,
@@ -21,7 +21,7 @@ from quarry.functions import (
     raw_time_prefilter,
 )
 from quarry.operators.windows import top_n_per_group
-from quarry.plans.events import PARSED_MARKET_EVENTS_SQL, parse_market_events
+from quarry.plans.events import PARSED_MARKET_EVENTS_SQL, load_events, parse_market_events
 from quarry.sources.tables import read_table
 
 # Report parameters used by the stored-table jobs.
@@ -108,6 +108,33 @@ def category_levels(raw: DataFrame) -> DataFrame:
     return raw.select("*", *[category_level("category_code", i).alias(f"cat_{i}") for i in (1, 2, 3)])
 
 
+def category_hierarchy_conflicts(raw: DataFrame) -> DataFrame:
+    """Second-level categories under more than one parent, with their parents' event counts.
+
+    Codes without a second level are left out; an empty first level is a parent like others.
+    """
+    pairs = (raw.select(category_level("category_code", 2).alias("cat_2"), category_level("category_code", 1).alias("cat_1"))
+             .where(F.col("cat_2") != "").groupBy("cat_2", "cat_1").agg(F.count(F.lit(1)).alias("events")))
+    parents = Window.partitionBy("cat_2")
+    return pairs.withColumn("_n", F.count(F.lit(1)).over(parents)).where("_n > 1").drop("_n")
+
+
+def user_retention_cohorts(events: DataFrame) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later week.
+
+    ``events`` are parsed events; weeks start on Monday, UTC. Each user is reduced to the
+    set of weeks with an event before anything is shuffled, which the calendar bounds.
+    """
+    week = F.date_sub("event_date", F.weekday("event_date"))
+    weeks = (events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+             .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")))
+    active = (weeks.groupBy("cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    # every user of a cohort is active in its first week
+    of_cohort = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", of_cohort).withColumn("retention", F.col("users") / F.col("cohort_users"))
+
+
 def top_brands_per_category(raw: DataFrame, n: int = 3, event_type: str | None = None) -> DataFrame:
     """The ``n`` brands with most events within each second-level category.
 
@@ -252,6 +279,16 @@ def run_top_viewed_brands_per_category(spark: SparkSession, base_dir: str) -> Da
     return top_brands_per_category(_raw(spark, base_dir), event_type="view")
 
 
+def run_category_hierarchy_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ambiguous second-level categories of ``market_events``."""
+    return category_hierarchy_conflicts(read_table(spark, base_dir, "market_events"))
+
+
+def run_user_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly retention of the users in ``market_events``."""
+    return user_retention_cohorts(load_events(spark, base_dir))
+
+
 def run_category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw events with their three category levels."""
     return category_levels(_raw(spark, base_dir))
@@ -407,3 +444,19 @@ KEY_VALUE_SUMS_SQL = """
 SELECT product_id, sum(price::DECIMAL(20, 2))::DOUBLE AS total
 FROM market_events WHERE event_type = 'purchase' GROUP BY ALL
 """
+
+CATEGORY_HIERARCHY_CONFLICTS_SQL = """
+WITH p AS (SELECT split_part(category_code, '.', 2) AS cat_2, split_part(category_code, '.', 1) AS cat_1,
+                  count(*) AS events
+           FROM market_events WHERE split_part(category_code, '.', 2) <> '' GROUP BY ALL)
+SELECT * FROM p WHERE cat_2 IN (SELECT cat_2 FROM p GROUP BY cat_2 HAVING count(*) > 1)
+"""
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week
+           FROM ({PARSED_MARKET_EVENTS_SQL}) WHERE user_id IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM a),
+g AS (SELECT cohort_week, (week - cohort_week) // 7 AS weeks_since, count(*) AS users FROM c GROUP BY ALL)
+SELECT cohort_week, weeks_since, users, max(users) OVER w AS cohort_users, users / max(users) OVER w AS retention
+FROM g WINDOW w AS (PARTITION BY cohort_week)
+"""

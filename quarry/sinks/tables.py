@@ -112,7 +112,8 @@ def partition_columns(spark: SparkSession, version: str) -> list[str]:
 
 def _partition_folders(spark: SparkSession, version: str, depth: int) -> dict[tuple[str, ...], str]:
     """The folder of each partition that holds files, by its ``column=value`` parts."""
-    folders = {unquote(f.rsplit("/", 1)[0]) for f in spark.table(version).inputFiles()}
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    folders = [unquote(r.folder) for r in spark.table(version).select(folder.alias("folder")).distinct().collect()]
     return {tuple(f.split("/")[-depth:]): f for f in folders}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import calls, charts, events, profile, reports, rollup, skew
+from quarry.plans import calls, charts, events, products, profile, reports, rollup, skew
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -31,6 +31,11 @@ PAIRS = {
     "daily_brand_revenue": (reports.run_daily_brand_revenue, reports.DAILY_BRAND_REVENUE_SQL),
     "session_summary": (reports.run_session_summary, reports.SESSION_SUMMARY_SQL),
     "key_value_sums": (reports.run_key_value_sums, reports.KEY_VALUE_SUMS_SQL),
+    "category_hierarchy_conflicts": (reports.run_category_hierarchy_conflicts, reports.CATEGORY_HIERARCHY_CONFLICTS_SQL),
+    "user_retention_cohorts": (reports.run_user_retention_cohorts, reports.USER_RETENTION_COHORTS_SQL),
+    "also_viewed_products": (products.run_also_viewed_products, products.ALSO_VIEWED_PRODUCTS_SQL),
+    "product_price_history": (products.run_product_price_history, products.PRODUCT_PRICE_HISTORY_SQL),
+    "call_delivery_audit": (calls.run_call_delivery_audit, calls.CALL_DELIVERY_AUDIT_SQL),
     "city_event_counts": (skew.run_city_event_counts, skew.CITY_EVENT_COUNTS_SQL),
     "city_event_counts_rebalanced": (skew.run_city_event_counts_rebalanced, skew.CITY_EVENT_COUNTS_SQL),
     "city_event_counts_salted": (skew.run_city_event_counts_salted, skew.CITY_EVENT_COUNTS_SQL),
