@@ -13,7 +13,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.pieces import PIECE, WHITE, Remembered
-from quarry.llm.rows import id_and_text, read_table, steps
+from quarry.llm.rows import forget, id_and_text, read_table, steps, worker_memory
 
 #: How the vocabulary's texts are split into words before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -150,10 +149,10 @@ class Codec:
         return out
 
 
-@lru_cache(maxsize=1)
 def codec(lines: bytes) -> Codec:
     """The codec of a worker, kept for its later tasks."""
-    return Codec({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())})
+    return worker_memory(("byte_bpe", lines), lambda: Codec(
+        {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}))
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -165,7 +164,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     return _encoded(docs, ranks_path, "doc_id long, ids array<int>, decoded binary",
                     lambda ids, text: [pa.ListArray.from_arrays(
                         np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32),
-                        pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))), pa.array(text, pa.binary())])
+                        pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))), pa.array(text, pa.binary())], done=forget)
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -175,7 +174,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
                     lambda ids, text: [pa.array([len(x) // 4 for x in ids], pa.int64()), digest(ids), digest(text)])
 
 
-def _encoded(docs: DataFrame, ranks_path: str, schema: str, columns) -> DataFrame:
+def _encoded(docs: DataFrame, ranks_path: str, schema: str, columns, done=lambda: None) -> DataFrame:
     with open(ranks_path, "rb") as f:
         lines = f.read()
     names = [part.split()[0] for part in schema.split(", ")]
@@ -185,6 +184,8 @@ def _encoded(docs: DataFrame, ranks_path: str, schema: str, columns) -> DataFram
         for batch in steps(batches, ENCODE_BYTES):
             ids = own.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns(ids, own.decode(ids))], names)
+        del own
+        done()
 
     return id_and_text(docs).mapInArrow(run, schema)
 

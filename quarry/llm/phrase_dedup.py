@@ -26,17 +26,12 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 #: A word with the white space after it; the first also has what stands before.
 WORD_AND_SPACE = re.compile(rb"(?:\A[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*")
-_known: dict[bytes, int] = {}
 
 
 def word_numbers(texts: list[bytes]) -> list[np.ndarray]:
-    """Each text's words as 64-bit hashes; a worker remembers those it has seen."""
-    if len(_known) > 1_000_000:
-        _known.clear()
+    """Each text's words as 64-bit hashes."""
     split = [t.split() for t in texts]
-    for word in {w for words in split for w in words if w not in _known}:
-        _known[word] = xxhash.xxh64_intdigest(word)
-    return [np.fromiter(map(_known.__getitem__, words), dtype=np.uint64, count=len(words)) for words in split]
+    return [np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)) for words in split]
 
 
 def cut_words(text: bytes, parts: list[tuple[int, int]]) -> list[bytes]:

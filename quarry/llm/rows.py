@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,32 @@ STEP_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_remembered: dict[Hashable, object] = {}
+
+
+def worker_memory(owner: Hashable, make: Callable[[], object] = dict) -> object:
+    """What this Python worker remembers for ``owner``, made when first asked for.
+
+    Spark hands workers on from stage to stage, so what earlier owners left is dropped
+    first: a worker never holds the memory of two operators.
+    """
+    if owner not in _remembered:
+        forget()
+        _remembered[owner] = make()
+    return _remembered[owner]
+
+
+def forget() -> None:
+    """Drop what this worker remembers.
+
+    Besides the busy workers, Spark keeps as many idle ones for a minute. Operators that
+    others follow call this at the end of each task.
+    """
+    _remembered.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` below ``base_dir``."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")

@@ -13,7 +13,6 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.pieces import Remembered
-from quarry.llm.rows import id_and_text, read_table, steps, text_bytes
+from quarry.llm.rows import id_and_text, read_table, steps, text_bytes, worker_memory
 from quarry.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -53,7 +52,6 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
         (1 << 8 * np.arange(-(-bits // 8), dtype=np.uint32))
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Remembered:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -85,7 +83,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     bits, end = highest.bit_length(), np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = _encoder(definition), TaskContext.get().partitionId(), 0
+        encode, part, start = worker_memory(("token_files", definition), lambda: _encoder(definition)), TaskContext.get().partitionId(), 0
         for batch in steps(batches):
             ids = [x + end for x in encode.join([WORD_END.sub(rb" \1", x.lower()).split() for x in text_bytes(batch.column(1))])]
             counts = [len(x) // 4 for x in ids]
