@@ -186,11 +186,50 @@ def test_contaminated_texts(spark):
             (None, "word " * 3000 + item, "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     tests = spark.createDataFrame([(9, item), (9, item), (10, None), (None, item), (11, "...")], "item_id long, text string")
-    assert ordered((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, tests).collect()) == [(1, 9), (2, 9), (None, 9)]
+    assert ordered((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, tests).collect()) == \
+        ordered([(i, k) for i in (1, 2, None) for k in (9, None)])
     assert {r.doc_id for r in decontamination.without_contaminated(docs, tests).collect()} == {3, 4, 5}
     assert decontamination.contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_search_returns_every_item_above_the_threshold():
+    rng = random.Random(6)
+    words = [f"w{int(rng.paretovariate(0.6)) % 400}".encode() for _ in range(20_000)]
+    items = [(i, b" ".join(rng.sample(words, rng.randint(3, 40)))) for i in range(150)]
+    index = decontamination.ItemIndex(items)
+    texts = {i: set(decontamination.word_keys(t)) for i, t in items}
+    having = Counter(w for ws in texts.values() for w in ws)
+    mean = sum(len(t.split()) for _, t in items) / len(items)
+    for least in (0.2, 0.6):
+        for _ in range(60):
+            passage = set(rng.sample(words, 50)) | set(rng.choice(items)[1].split()[:rng.randint(0, 40)])
+            got = {index.ids[i]: x for g in index.groups for i, x in g.search([index.number[w] for w in passage if w in index.number], least)}
+            want = {}
+            for i, text in items:
+                n = Counter(text.split())
+                part = {w: math.log(1 + (150 - having[w] + 0.5) / (having[w] + 0.5)) * c / (c + 1.2 * (0.25 + 0.75 * n.total() / mean))
+                        for w, c in n.items()}
+                share = sum(x for w, x in part.items() if w in passage) / sum(part.values())
+                if share >= least:
+                    want[i] = share
+            assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-9 for i in got)
+
+
+def test_an_unrelated_long_item_changes_no_match(spark):
+    """Invented texts: an item whose halves lie far apart, and its whole text at every place of a document."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    item = prose(20) + "? " + prose(12) + "."
+    question, answer = item.split("? ")
+    rows = [(i, prose(i) + " " + item + " " + prose(50)) for i in range(0, 130, 7)]
+    docs = spark.createDataFrame([*rows, (1000, question + "? " + prose(1500) + " " + answer)], "doc_id long, text string")
+    items = [(1, item), (2, prose(30)), (3, prose(9))]
+    for given in (items, [*items, (4, prose(3000))]):
+        tests = spark.createDataFrame(given, "item_id long, text string")
+        found = decontamination.contaminated(docs, tests).collect()
+        assert ordered((r.doc_id, r.item_id) for r in found) == ordered((i, 1) for i, _ in rows)
+
+
 def brute_marginals(weight: np.ndarray, change: np.ndarray) -> np.ndarray:
     n, total, toxic = len(weight), 0.0, np.zeros(len(weight))
     for number in range(1 << n):
