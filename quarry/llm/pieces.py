@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 #: Unicode's White_Space characters.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -36,7 +37,7 @@ class Remembered:
         if len(self.known) > self.limit:
             self.known = {}
         known = self.known
-        new = list({x for pieces in texts for x in pieces if x not in known})
+        new = list(set(chain.from_iterable(texts)).difference(known))
         if new:
             known.update(zip(new, self.encode(new)))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in texts]

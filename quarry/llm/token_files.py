@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,11 @@ from quarry.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: A point or comma at the end of a word, which tokenizers set apart anyway.
-WORD_END = re.compile(rb"([.,])(?<=[a-z].)(?=[ \t-\r])")
+#: A point or comma after a letter (a to z, or ß to ÿ) at the end of a word, which tokenizers set apart anyway.
+WORD_END = re.compile(rb"([.,])(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))(?=[ \t-\r])")
+#: Byte-level tokenizers show bytes that do not print as the characters from 256 on.
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173), range(256, 512)))
+PROBES = ["a", "the", "tokenizer", "größe", "año", "çà", "été", "слово", "日本語"]
 BLOCK_SCHEMA = "part int, start long, bits int, doc_ids array<long>, counts array<int>, packed binary"
 
 
@@ -52,16 +57,34 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
         (1 << 8 * np.arange(-(-bits // 8), dtype=np.uint32))
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word is letters alone, in the form that tokenizers bring texts into."""
+    return word.isalpha() and (word.isascii() or word == normalize("NFC", word).lower())
+
+
 def _encoder(definition: str) -> Remembered:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    model = tokenizer.model
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
+    def whole(words: list[str]) -> Iterator[bytes]:
         for i in range(0, len(words), 10_000):
-            for one in tokenizer.encode_batch_fast([w.decode() for w in words[i:i + 10_000]], add_special_tokens=False):
+            for one in tokenizer.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False):
                 yield np.array(one.ids, dtype="<u4").tobytes()
 
+    def alone(word: str) -> bytes:
+        return array("I", [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
+
+    # a plain word needs no normalising or splitting, if this tokenizer treats words so
+    direct = [alone(w) for w in PROBES] == list(whole(PROBES))
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        texts = [w.decode() for w in words]
+        plain = [direct and is_plain(t) for t in texts]
+        others = whole([t for t, p in zip(texts, plain) if not p])
+        return (alone(t) if p else next(others) for t, p in zip(texts, plain))
+
     return Remembered(encode)
 
 
