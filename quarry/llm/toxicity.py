@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import word_keys
+from quarry.llm.regions import runs_hash
 from quarry.llm.rows import encoded, id_and_text, read_table, steps, text_bytes
 
 #: Labelled documents that the field is fitted on, at most; chosen by a hash.
@@ -58,22 +58,36 @@ def telling_features(docs: list[tuple[bytes, int]], least_docs: int = 5, least_p
     that no earlier document had. So a group of copies, whole or in part, does not
     make its other words look toxic.
     """
-    seen: set[tuple[bytes, ...]] = set()
-    counts = (Counter(), Counter())
-    sizes = [0, 0]
-    for text, toxic in sorted(set(docs)):
-        words = [b"", *word_keys(text), b""]
-        contexts = set(zip(words, words[1:], words[2:])) - seen
-        seen |= contexts
-        counts[toxic].update({f for word in {c[1] for c in contexts} for f in features(word)})
-        sizes[toxic] += 1
-    clean, dirty = counts
-    if not all(sizes):
+    number: dict[bytes, int] = {b"": 0}
+    rows = sorted(set(docs))
+    toxic = np.array([y for _, y in rows], dtype=bool)
+    if toxic.all() or not toxic.any():
         return []
-    share = sizes[1] / sum(sizes)
-    limit = most_by_chance / max(1, len(clean.keys() | dirty.keys()))
-    return sorted(f for f, n in dirty.items() if n >= least_docs and n / (n + clean[f]) >= least_precision
-                  and chance_of_signs(n, clean[f], share) <= limit)
+    words = [np.array([0, *(number.setdefault(w, len(number)) for w in word_keys(t)), 0], dtype=np.uint64) for t, _ in rows]
+    contexts = np.concatenate([runs_hash(w + np.uint64(1), 3) for w in words])
+    first = np.zeros(len(contexts), dtype=bool)
+    first[np.unique(contexts, return_index=True)[1]] = True
+    new = np.split(first, np.cumsum([len(w) - 2 for w in words])[:-1])
+    # features by number: those of word n are of[start[n]:start[n + 1]]
+    sizes = np.fromiter((len(features(w)) for w in number), dtype=np.int64, count=len(number))
+    start = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = np.fromiter((hash(f) for w in number for f in features(w)), dtype=np.int64, count=int(start[-1]))
+    every, place, of = np.unique(hashes, return_index=True, return_inverse=True)
+    counts = np.zeros((2, len(every)), dtype=np.int64)
+    for w, fresh, y in zip(words, new, toxic.astype(int)):
+        held = np.unique(w[1:-1][fresh].astype(np.int64))
+        if len(held):
+            counts[y, np.unique(np.concatenate([of[start[n]:start[n + 1]] for n in held]))] += 1
+    clean, dirty = counts
+    share = toxic.mean()
+    limit = most_by_chance / max(1, np.count_nonzero(clean + dirty))
+    names = list(number)
+    found = []
+    for f in np.flatnonzero((dirty >= least_docs) & (dirty >= least_precision * (clean + dirty))):
+        if chance_of_signs(int(dirty[f]), int(clean[f]), share) <= limit:
+            n = int(np.searchsorted(start, place[f], side="right")) - 1
+            found.append(features(names[n])[place[f] - start[n]])
+    return sorted(found)
 
 
 def messages(step: np.ndarray) -> np.ndarray:
