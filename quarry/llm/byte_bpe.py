@@ -3,8 +3,9 @@
 Texts are split into words by the tokenizer's pattern. The distinct words of a
 step become rows (word, position, token) in DuckDB, inside the Spark task. A
 recursive query joins neighbouring tokens to the merge table and contracts, in
-every word, the pair of lowest rank from the left, until no pair is left. Ids
-are decoded by an ordered aggregation of their bytes.
+every word, the leftmost pair of lowest rank, until no pair is left. Long words go
+through the same query in overlapping windows. Ids are decoded by an ordered
+aggregation of their bytes.
 """
 
 from __future__ import annotations
@@ -51,33 +52,9 @@ WITH RECURSIVE step(word, pos, size, id, live) AS (
 SELECT word, id FROM step WHERE NOT live ORDER BY word, pos
 """
 
-#: The same for very long words: a round contracts all places of the lowest pair,
-#: every other one where they overlap, so that rounds do not grow with the length.
-ENCODE_LONG_SQL = """
-WITH RECURSIVE step(word, pos, id, live) AS (
-  SELECT word, pos, id, true FROM parts
-  UNION ALL
-  SELECT word, pos, coalesce(merged, id), going FROM (
-    SELECT word, pos, id, going, CASE WHEN taken THEN merged END AS merged,
-           coalesce(lag(taken) OVER (PARTITION BY word ORDER BY pos), false) AS eaten
-    FROM (
-      SELECT *, hit AND (place - coalesce(max(CASE WHEN NOT hit THEN place END)
-                         OVER (PARTITION BY word ORDER BY pos), 0)) % 2 = 1 AS taken
-      FROM (
-        SELECT *, lowest IS NOT NULL AS going, coalesce(merged = lowest, false) AS hit
-        FROM (
-          SELECT q.*, m.merged, min(m.merged) OVER (PARTITION BY q.word) AS lowest
-          FROM (SELECT word, pos, id, lead(id) OVER w AS next, row_number() OVER w AS place
-                FROM step WHERE live WINDOW w AS (PARTITION BY word ORDER BY pos)) q
-          LEFT JOIN merges m ON m.a = q.id AND m.b = q.next
-        )
-      )
-    )
-  ) WHERE NOT eaten
-)
-SELECT word, id FROM step WHERE NOT live ORDER BY word, pos
-"""
-LONG_WORD_BYTES = 100
+#: Longer words are encoded in windows of this many bytes, each starting half a window
+#: after the last; a multiple of the usual token lengths keeps runs of one character in step.
+WINDOW_BYTES = 96
 #: Text bytes whose tokens are rows of one query.
 ENCODE_BYTES = 1 << 20
 
@@ -93,12 +70,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
+def windows(word: bytes, size: int) -> list[bytes]:
+    """The word itself, or if it is longer than ``size``, windows that overlap by half."""
+    return [word[i:i + size] for i in range(0, max(len(word) - size // 2, 1), size // 2)]
+
+
 class Codec:
     """The queries over one vocabulary, on a database in this worker's memory."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(SPLIT)
         self.single = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.uint32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         a, b, merged = np.array(merges, dtype=np.uint32).reshape(-1, 3).T
@@ -116,19 +100,51 @@ class Codec:
         """The ids of each word as little-endian 32-bit integers."""
         raw = [w.encode() for w in words]
         out = [b""] * len(raw)
-        short = [i for i, w in enumerate(raw) if len(w) <= LONG_WORD_BYTES]
-        long = [i for i, w in enumerate(raw) if len(w) > LONG_WORD_BYTES]
-        groups = [(ENCODE_SQL, short[i:i + 100_000]) for i in range(0, len(short), 100_000)]
-        for sql, at in [*groups, *[(ENCODE_LONG_SQL, long)] * bool(long)]:
-            for i, ids in zip(at, self._contract(sql, [raw[i] for i in at])):
+        left, window = range(len(raw)), WINDOW_BYTES
+        while left:
+            parts = [windows(raw[i], window) for i in left]
+            distinct = list(dict.fromkeys(part for own in parts for part in own))
+            found = dict(zip(distinct, self._contract(distinct)))
+            joined = [self._join([found[part] for part in own], window // 2) for own in parts]
+            for i, ids in zip(left, joined):
                 out[i] = ids
+            left, window = [i for i, ids in zip(left, joined) if ids is None], 2 * window
         return out
 
-    def _contract(self, sql: str, raw: list[bytes]) -> list[bytes]:
+    def _join(self, found: list[bytes], stride: int) -> bytes | None:
+        """One sequence from the ids of overlapping windows; None if two do not agree anywhere.
+
+        Ids are the encoding of a word exactly if each two neighbours are the encoding of
+        their own bytes. So one window may go over into the next at any two neighbouring
+        tokens that stand at the same place in both.
+        """
+        if len(found) == 1:
+            return found[0]
+        ids, starts = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
+        done = []
+        for k, part in enumerate(found):
+            new = np.frombuffer(part, dtype="<u4")
+            begin = k * stride + np.cumsum(self.sizes[new]) - self.sizes[new]
+            if k:
+                known = {pair: i for i, pair in enumerate(zip(starts.tolist(), ids.tolist(), ids[1:].tolist()))}
+                pairs = zip(begin.tolist(), new.tolist(), new[1:].tolist())
+                i, j = next(((known[pair], j) for j, pair in enumerate(pairs) if pair in known), (None, None))
+                if i is None:
+                    return None
+                done.append(ids[:i + 1])
+                new, begin = new[j + 1:], begin[j + 1:]
+            ids, starts = new, begin
+        return np.concatenate([*done, ids]).astype("<u4").tobytes()
+
+    def _contract(self, raw: list[bytes]) -> list[bytes]:
+        """The ids of each of ``raw``, a bounded number of them in a query."""
+        return [ids for i in range(0, len(raw), 100_000) for ids in self._contract_some(raw[i:i + 100_000])]
+
+    def _contract_some(self, raw: list[bytes]) -> list[bytes]:
         ids = self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]
         word = np.repeat(np.arange(len(raw), dtype=np.uint32), [len(w) for w in raw])
         self.db.register("parts", pa.table({"word": word, "pos": np.arange(len(ids), dtype=np.uint32), "id": ids}))
-        got = self.db.execute(sql).fetchnumpy()
+        got = self.db.execute(ENCODE_SQL).fetchnumpy()
         ends = (4 * np.cumsum(np.bincount(got["word"], minlength=len(raw)))).tolist()
         data = np.ascontiguousarray(got["id"], dtype="<u4").tobytes()
         return [data[a:b] for a, b in zip([0, *ends], ends)]

@@ -62,6 +62,15 @@ def test_byte_bpe_equals_the_library_and_decodes_back(docs):
     assert ordered(got) == ordered(want)
 
 
+def test_byte_bpe_of_very_long_words_equals_the_library():
+    rng = random.Random(4)
+    codec, own = byte_bpe.Codec(byte_bpe.read_ranks(RANKS)), encoding()
+    long = ["".join(rng.choices(letters, k=100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ACGT", "z", "-")]
+    some = ["".join(rng.choices(rng.choice(["ab", "etaoin", "-=*", "é日本", "z", " \t"]), k=rng.randint(80, 700))) for _ in range(500)]
+    texts = [*long, *some, "日本" * 20_000, "ÃÂ" * 3_000]
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in codec.encode(texts)] == [own.encode_ordinary(x) for x in texts]
+
+
 def test_section_counts_add_up_and_split_at_lines(spark, docs):
     own = encoding()
     found = token_counts.section_token_counts(docs, RANKS)
