@@ -30,24 +30,22 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Rows of ``parts`` (word, pos, id) are contracted until no pair is in ``merges``:
-#: in each round every word contracts its leftmost pair of lowest rank.
+#: in each round every word contracts its leftmost pair of lowest rank. ``next`` is where
+#: the following token starts; ``rank`` holds a merged id and a place, ``ends`` two places.
 ENCODE_SQL = """
-WITH RECURSIVE step(word, pos, size, id, live) AS (
-  SELECT word, pos, 1::UINTEGER, id, true FROM parts
+WITH RECURSIVE step(word, pos, next, id, live) AS (
+  SELECT word, pos, pos + 1, id, true FROM parts
   UNION ALL
   (WITH pair AS (
-     SELECT l.word, r.pos AS next, l.size + r.size AS size, (m.merged::BIGINT << 32) | l.pos AS rank
-     FROM step l JOIN step r ON r.pos = l.pos + l.size AND r.word = l.word
+     SELECT l.word, (m.merged::BIGINT << 32) | l.pos AS rank, (l.next << 32) | r.next AS ends
+     FROM step l JOIN step r ON r.pos = l.next AND r.word = l.word
      JOIN merges m ON m.a = l.id AND m.b = r.id
      WHERE l.live),
-   best AS (
-     SELECT word, min(rank) & 4294967295 AS pos, min(rank) >> 32 AS id,
-            arg_min(next, rank) AS next, arg_min(size, rank) AS size
-     FROM pair GROUP BY word)
-   SELECT s.word, s.pos, CASE WHEN b.pos = s.pos THEN b.size ELSE s.size END::UINTEGER,
-          CASE WHEN b.pos = s.pos THEN b.id ELSE s.id END::UINTEGER, b.word IS NOT NULL
+   best AS (SELECT word, min(rank) AS rank, arg_min(ends, rank) AS ends FROM pair GROUP BY word)
+   SELECT s.word, s.pos, CASE WHEN b.rank & 4294967295 = s.pos THEN b.ends & 4294967295 ELSE s.next END,
+          CASE WHEN b.rank & 4294967295 = s.pos THEN b.rank >> 32 ELSE s.id END::UINTEGER, b.word IS NOT NULL
    FROM step s LEFT JOIN best b ON s.word = b.word
-   WHERE s.live AND (b.next IS NULL OR b.next <> s.pos))
+   WHERE s.live AND (b.ends IS NULL OR b.ends >> 32 <> s.pos))
 )
 SELECT word, id FROM step WHERE NOT live ORDER BY word, pos
 """
@@ -143,7 +141,7 @@ class Codec:
     def _contract_some(self, raw: list[bytes]) -> list[bytes]:
         ids = self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]
         word = np.repeat(np.arange(len(raw), dtype=np.uint32), [len(w) for w in raw])
-        self.db.register("parts", pa.table({"word": word, "pos": np.arange(len(ids), dtype=np.uint32), "id": ids}))
+        self.db.register("parts", pa.table({"word": word, "pos": np.arange(len(ids)), "id": ids}))
         got = self.db.execute(ENCODE_SQL).fetchnumpy()
         ends = (4 * np.cumsum(np.bincount(got["word"], minlength=len(raw)))).tolist()
         data = np.ascontiguousarray(got["id"], dtype="<u4").tobytes()
