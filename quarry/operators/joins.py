@@ -1,4 +1,4 @@
-"""Join strategies: automatic, sort-merge, skew split, salted.
+"""Join strategies: automatic, sort-merge, behind a Bloom filter, skew split, salted.
 
 A broadcast copies one side to every executor, so it is left to the planner,
 which knows the size of a side, or used for a side bounded by its meaning.
@@ -14,6 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 
+#: Largest Bloom filter that a join sends to every executor, in bytes.
+FILTER_BYTES = 64 << 20
+#: Filter bits for each key, and how many of them a key sets: about 2 % of other keys pass.
+BITS_PER_KEY, BITS_SET = 16, 4
+#: 64-bit words in a row of the filter.
+BLOCK_WORDS = 64
+
+
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -30,6 +38,49 @@ def join_sort_merge(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(right.hint("merge"), _keys(on), how)
 
 
+def _filter_place(key: str, words: int) -> tuple[F.Column, F.Column]:
+    """The word of a filter that a key belongs to, and the bits it sets there."""
+    spread = F.xxhash64(F.lit(1), F.col(key))
+    bits = F.lit(0).cast("long")
+    for i in range(BITS_SET):
+        place = F.shiftrightunsigned(spread, 6 * i).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(words)), bits
+
+
+def bloom_filter(keys: DataFrame, on: str, words: int) -> DataFrame:
+    """A Bloom filter of the keys as rows: ``_block`` and its 64-bit words in ``_bits``.
+
+    There are at most ``words / BLOCK_WORDS`` rows, rounded up, whatever the number of keys.
+    """
+    word, bits = _filter_place(on, words)
+    filled = (keys.where(F.col(on).isNotNull()).select(word.alias("word"), bits.alias("bits"))
+              .groupBy("word").agg(F.bit_or("bits").alias("bits")))
+    found = F.map_from_entries(F.collect_list(F.struct(F.pmod("word", F.lit(BLOCK_WORDS)), "bits")))
+    return (filled.groupBy(F.floor(F.col("word") / BLOCK_WORDS).alias("_block")).agg(found.alias("found"))
+            .select("_block", F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BLOCK_WORDS - 1).cast("long")),
+                                          lambda i: F.coalesce(F.col("found")[i], F.lit(0).cast("long"))).alias("_bits")))
+
+
+def join_behind_filter(left: DataFrame, right: DataFrame, on: str, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+    """Inner join of a large ``left`` to keys too many to broadcast, most of ``left`` dropped before the shuffle.
+
+    A Bloom filter of the keys of ``right``, at most ``filter_bytes`` large, goes to
+    every executor; rows of ``left`` that it excludes cannot match. The others meet
+    ``right`` in a shuffle join, so the result is exact. With more keys than the filter
+    has room for, more rows pass it. ``right`` is read three times: store it if it is
+    costly, and it must give the same rows each time. Both key columns need one type.
+    """
+    if left.schema[on].dataType != right.schema[on].dataType:
+        raise ValueError(f"the types of {on!r} differ between the two sides")
+    words = max(1, min(-(-right.count() * BITS_PER_KEY // 64), filter_bytes // 8))
+    word, bits = _filter_place(on, words)
+    held = F.col("_bits")[F.pmod(word, F.lit(BLOCK_WORDS)).cast("int")]
+    possible = left.join(F.broadcast(bloom_filter(right, on, words)),
+                         (F.floor(word / BLOCK_WORDS) == F.col("_block")) & (held.bitwiseAND(bits) == bits), "left_semi")
+    return join_sort_merge(possible, right, on)
+
+
 def join_skewed(left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[object],
                 how: str = "inner") -> DataFrame:
     """Join with the rows of a few hot keys of ``left`` kept out of the shuffle.

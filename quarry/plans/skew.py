@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.operators.aggregates import count_by, count_rebalanced, count_salted
-from quarry.operators.joins import frequent_keys, join_auto, join_skewed, join_sort_merge
+from quarry.operators.joins import frequent_keys, join_auto, join_behind_filter, join_skewed, join_sort_merge
 from quarry.operators.sampling import row_draw
 from quarry.session import run_folder
 from quarry.sources.schemas import CITY_EVENTS
@@ -91,7 +91,8 @@ def city_event_key_samples(stored: DataFrame, folder: str, seed: int = SAMPLE_SE
 def join_events_to_sample(events: DataFrame, sample: DataFrame, strategy: str = "auto") -> DataFrame:
     """Join city events to a one-column sample of event ids.
 
-    ``strategy`` is ``auto`` (planner's choice by size), ``sort_merge`` or
+    ``strategy`` is ``auto`` (planner's choice by size), ``sort_merge``,
+    ``filtered`` (a Bloom filter of the sample goes out ahead of the shuffle) or
     ``broadcast``. A sample grows with its table, so ``broadcast`` leaves it to
     the planner too, which broadcasts a side of known small size. Null ids never
     match; repeated rows on either side multiply. All strategies give the
@@ -102,6 +103,8 @@ def join_events_to_sample(events: DataFrame, sample: DataFrame, strategy: str =
         joined = join_auto(events, keys, "event_id")
     elif strategy == "sort_merge":
         joined = join_sort_merge(events, keys, "event_id")
+    elif strategy == "filtered":
+        joined = join_behind_filter(events, keys, "event_id")
     else:
         raise ValueError(f"unknown join strategy {strategy!r}")
     return joined.select(*CITY_COLUMNS)

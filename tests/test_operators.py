@@ -18,6 +18,8 @@ from quarry.operators.aggregates import (
     word_count,
 )
 from quarry.operators.joins import (
+    bloom_filter,
+    join_behind_filter,
     join_salted,
     join_skewed,
     join_sort_merge,
@@ -100,6 +102,23 @@ def test_salted_join_refuses_joins_that_keep_unmatched_right_rows(spark):
             join_salted(rows, rows, "k", ["a"], 4, how)
 
 
+def test_join_behind_filter_is_exact_and_its_filter_sparse(spark):
+    left = spark.range(20_000).selectExpr("if(id % 50 = 0, null, concat('k', id % 9000)) AS k", "id AS v")
+    right = spark.range(600).selectExpr("if(id % 40 = 0, null, concat('k', id % 500 * 30)) AS k", "id AS w")
+    want = sorted(map(tuple, left.join(right, "k").collect()))
+    assert want
+    for size in (8, 1 << 20):  # one word for all keys, then room for each
+        assert sorted(map(tuple, join_behind_filter(left, right, "k", size).collect())) == want
+    assert join_behind_filter(left, right.limit(0), "k").count() == 0
+    assert join_behind_filter(left.limit(0), right, "k").count() == 0
+    words = 600 * 16 // 64
+    rows = bloom_filter(right, "k", words).collect()
+    assert len(rows) == 3 and all(len(r._bits) == 64 for r in rows)
+    assert 500 < sum(bin(b & (2 ** 64 - 1)).count("1") for r in rows for b in r._bits) < 600 * 4
+    with pytest.raises(ValueError):
+        join_behind_filter(left, right.selectExpr("w AS k"), "k")
+
+
 def test_sample_does_not_depend_on_where_rows_are_stored(spark, tmp_path):
     rows = spark.range(400).selectExpr("cast(id % 100 as string) AS k")  # four copies of each row
     rows.coalesce(1).write.parquet(f"{tmp_path}/a")

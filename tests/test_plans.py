@@ -59,8 +59,8 @@ def test_join_strategies_agree_on_stored_rows(spark, sf01):
     events = read_table(spark, sf01, "city_events")
     sample = events.sample(fraction=0.01, seed=3).select("event_id")
     results = [sorted(map(tuple, skew.join_events_to_sample(events, sample, s).collect()))
-               for s in ("auto", "sort_merge", "broadcast")]
-    assert results[0] == results[1] == results[2]
+               for s in ("auto", "sort_merge", "broadcast", "filtered")]
+    assert results[0] == results[1] == results[2] == results[3]
 
 
 def test_join_strategy_plans(spark, sf01):
@@ -70,10 +70,14 @@ def test_join_strategy_plans(spark, sf01):
     try:
         merge = _plan(skew.join_events_to_sample(events, sample, "sort_merge"))
         cast = _plan(skew.join_events_to_sample(events, sample, "broadcast"))
+        filtered = _plan(skew.join_events_to_sample(events, sample, "filtered"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in merge and "BroadcastHashJoin" not in merge
     assert "BroadcastHashJoin" in cast
+    # the plan reads from the result down to the scans
+    top, shuffle, early = (filtered.index(x) for x in ("SortMergeJoin", "Exchange hashpartitioning(event_id", "LeftSemi"))
+    assert top < shuffle < early
 
 
 def test_hot_key_rows_take_the_broadcast_path(spark, sf01):
