@@ -3,7 +3,9 @@
 The source folder receives Parquet files of call-log lines (``path``,
 ``line_no`` and the raw fields). Counts are additive, so each micro-batch's
 counts are stored under its batch id and a slice's count is the sum over
-batches; see :mod:`quarry.streaming.partials`.
+batches; see :mod:`quarry.streaming.partials`. A slice is a day with all its
+regions: a folder for each region and day would mean one small file for every
+delivered file.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def start_region_user_counts_stream(spark: SparkSession, source_dir: str, servin
                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the streaming count of calls per user, region and day."""
     lines = file_stream(spark, CALL_LINES, source_dir, max_files_per_trigger)
-    writer = partials_batch_writer(state_dir, serving_path, ["date", "region"], _reduce_lines, _merge_counts)
+    writer = partials_batch_writer(state_dir, serving_path, ["date"], _reduce_lines, _merge_counts)
     stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
     return stream.start()

@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, functions as F
 from quarry.sinks.tables import overwrite_partitions_at
 
 
-def _slice_predicate(slice_cols: Sequence[str], keys: list[tuple]) -> object:
-    cond = F.lit(False)
-    for key in keys:
-        match = F.lit(True)
-        for c, v in zip(slice_cols, key):
-            match = match & (F.col(c) == F.lit(v))
-        cond = cond | match
-    return cond
+def rows_of_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows of ``rows`` that belong to one of ``slices``, which holds each slice's columns once.
+
+    A flat list of values for each column prunes partitions, however many slices there
+    are; of several columns, a join then keeps the combinations that occur.
+    """
+    for column in slices.columns:
+        rows = rows.where(F.col(column).isin([r[0] for r in slices.select(column).distinct().collect()]))
+    return rows.join(F.broadcast(slices), slices.columns, "left_semi") if len(slices.columns) > 1 else rows
 
 
 def file_stream(spark, schema, source_dir: str, max_files_per_trigger: int | None):
@@ -58,13 +59,10 @@ def partials_batch_writer(
         # types instead of being inferred from folder names.
         stored = spark.read.schema(partial.schema).parquet(partials_path)
         written = stored.where(F.col("batch_id") == batch_id)
-        # The slices one batch touches are bounded by its time span (a few
-        # days and regions), so their keys can be listed on the driver and
-        # become a partition filter for the re-merge.
-        touched = [tuple(r) for r in written.select(*slice_cols).distinct().collect()]
-        if not touched:
+        touched = written.select(*slice_cols).distinct()
+        if touched.isEmpty():
             return
-        affected = stored.where(_slice_predicate(slice_cols, touched))
+        affected = rows_of_slices(stored, touched)
         overwrite_partitions_at(merge_partials(affected.drop("batch_id")), serving_path, list(slice_cols))
 
     return write_batch

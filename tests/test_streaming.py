@@ -7,6 +7,7 @@ from quarry.plans.events import parse_market_events
 from quarry.sources.schemas import MARKET_EVENTS
 from quarry.streaming import calls as calls_stream
 from quarry.streaming import market as market_stream
+from quarry.streaming.partials import rows_of_slices
 from tests.test_loads import _events, _lines, _sorted
 
 
@@ -44,3 +45,18 @@ def test_call_count_stream_equals_batch(spark, tmp_path):
     _drop(lines, src, 3)
     got = calls_stream.region_user_counts_stream(spark, src, out, state, cp)
     assert _sorted(got) == _sorted(calls.region_user_counts(calls.delivery_lines(lines)))
+
+
+def test_a_batch_may_touch_thousands_of_slices(spark):
+    rows = spark.range(9000).selectExpr("id div 3 as day", "concat('r', id % 3) as region", "id")
+    touched = rows.where("id % 3 = day % 3").select("day", "region")
+    assert rows_of_slices(rows, touched).count() == 3000
+    assert rows_of_slices(rows, touched.select("day").where("day < 2500")).count() == 7500
+
+
+def test_call_counts_are_stored_in_one_folder_a_day(spark, tmp_path):
+    src, out, state, cp = (str(tmp_path / p) for p in ("src", "out", "state", "cp"))
+    lines = _lines(spark)
+    _drop(lines, src, 1)
+    got = calls_stream.region_user_counts_stream(spark, src, out, state, cp)
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == got.select("date").distinct().count()
