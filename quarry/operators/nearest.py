@@ -20,8 +20,9 @@ from quarry.session import shared_root
 CELL_POINTS = 2000
 CELL_SAMPLE = 20
 #: Rows of a distance matrix that are computed at a time.
-ROWS = 512
-FOUND = "id string, others array<string>, squares array<double>"
+ROWS = 256
+#: More than the relative error of a squared distance that a matrix product gives.
+ROUNDING = 1e-13
 
 
 class Cells:
@@ -72,21 +73,53 @@ class Cells:
         return tuple(np.concatenate(part) for part in zip(*found)) if found else (which, node)
 
 
-def closest(queries: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` points nearest to each query, apart from itself, and their squared distances."""
+def closest(points: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` others nearest to each of ``points``, and their squared distances."""
     at, ids = np.stack(points["point"].to_numpy()), points["id"].to_numpy()
     others, squares = [], []
-    for start in range(0, len(queries), ROWS):
-        some = queries.iloc[start:start + ROWS]
-        from_ = np.stack(some["point"].to_numpy())
+    for start in range(0, len(ids), ROWS):
+        from_ = at[start:start + ROWS]
         square = sum((from_[:, i, None] - at[None, :, i]) ** 2 for i in range(at.shape[1]))
-        square[some["id"].to_numpy()[:, None] == ids[None, :]] = np.inf
-        best = np.argpartition(square, k - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(some), 1))
+        square[np.arange(len(from_)), np.arange(start, start + len(from_))] = np.inf
+        best = np.argpartition(square, k - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(from_), 1))
         for row, found in zip(square, best):
             found = found[np.isfinite(row[found])]
             others.append(ids[found].tolist())
             squares.append(row[found].tolist())
-    return pd.DataFrame({"id": queries["id"].to_numpy(), "others": others, "squares": squares})
+    return pd.DataFrame({"id": ids, "others": others, "squares": squares})
+
+
+def closer(queries: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Those of ``points`` within each query's ``radius`` (squared), the ``k`` nearest at most.
+
+    ``queries`` are none of ``points``. One matrix product tells, up to rounding, which
+    points can be near enough; only their distances are then worked out exactly.
+    """
+    points = points.sort_values("id")
+    at, ids = np.stack(points["point"].to_numpy()), points["id"].to_numpy()
+    from_, radius = np.stack(queries["point"].to_numpy()), queries["radius"].to_numpy()
+    middle = at.mean(axis=0)
+    a, b = from_ - middle, at - middle
+    norm_a, norm_b = (a ** 2).sum(axis=1), (b ** 2).sum(axis=1)
+    # (a - b)^2 = a^2 + b^2 - 2ab, less what may count as near
+    limit = radius + ROUNDING * (norm_a + norm_b.max())
+    left = np.column_stack([-2 * a, np.ones(len(a)), norm_a - np.where(np.isfinite(limit), limit, 0)])
+    right = np.column_stack([b, norm_b, np.ones(len(b))]).T
+    found = []
+    for start in range(0, len(a), ROWS):
+        far = left[start:start + ROWS] @ right > 0
+        far[~np.isfinite(limit[start:start + ROWS])] = False
+        query, point = np.nonzero(~far)
+        query += start
+        square = sum((from_[query, i] - at[point, i]) ** 2 for i in range(at.shape[1]))
+        near = (square <= radius[query]) & np.isfinite(square)
+        query, point, square = query[near], point[near], square[near]
+        order = np.lexsort((point, square, query))
+        query, point, square = query[order], point[order], square[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((query[first], point[first], square[first]))
+    query, point, square = (np.concatenate(part) for part in zip(*found))
+    return pd.DataFrame({"id": queries["id"].to_numpy()[query], "other": ids[point], "square": square})
 
 
 def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -109,7 +142,7 @@ def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
                 yield batch.assign(cell=cells.of(np.stack(batch["point"].to_numpy())))
 
     def inside(cell: pd.DataFrame) -> pd.DataFrame:
-        found = closest(cell, cell, k)
+        found = closest(cell, k)
         radius = [max(s) if len(s) >= k else np.inf for s in found["squares"]]
         return found.assign(point=cell["point"].to_numpy(), cell=cell["cell"].to_numpy(), radius=radius)
 
@@ -118,17 +151,16 @@ def nearest_points(points: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
             if len(batch):
                 which, cell = cells.within(np.stack(batch["point"].to_numpy()), batch["radius"].to_numpy())
                 away = cell != batch["cell"].to_numpy()[which]
-                yield batch[["id", "point"]].iloc[which[away]].assign(cell=cell[away])
+                yield batch[["id", "point", "radius"]].iloc[which[away]].assign(cell=cell[away])
 
     shared_root(spark)
     placed = points.select("id", "point").mapInPandas(place, "id string, point array<double>, cell long")
     own = placed.groupBy("cell").applyInPandas(
-        inside, f"{FOUND}, point array<double>, cell long, radius double").checkpoint()
-    visits = own.select("id", "point", "cell", "radius").mapInPandas(visit, "id string, point array<double>, cell long")
+        inside, "id string, others array<string>, squares array<double>, point array<double>, cell long, radius double").checkpoint()
+    visits = own.select("id", "point", "cell", "radius").mapInPandas(visit, "id string, point array<double>, radius double, cell long")
     away = visits.groupBy("cell").cogroup(own.select("id", "point", "cell").groupBy("cell")).applyInPandas(
-        lambda queries, held: closest(queries, held, k) if len(queries) and len(held) else
-        pd.DataFrame(columns=["id", "others", "squares"], dtype=object), FOUND)
-    each = own.select("id", "others", "squares").unionByName(away).select(
-        "id", F.explode(F.arrays_zip("others", "squares")).alias("o")).select(
-        "id", F.col("o.others").alias("other"), F.col("o.squares").alias("square"))
+        lambda queries, held: closer(queries, held, k) if len(queries) and len(held) else
+        pd.DataFrame(columns=["id", "other", "square"], dtype=object), "id string, other string, square double")
+    each = own.select("id", F.explode(F.arrays_zip("others", "squares")).alias("o")).select(
+        "id", F.col("o.others").alias("other"), F.col("o.squares").alias("square")).unionByName(away)
     return top_n_per_group(each, "id", [F.asc("square"), F.asc("other")], k).select("id", "other", "square")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,18 @@ def test_nearest_points_equal_brute_force(spark, cell_points):
     assert np.allclose([sorted(got[f"p{i:04}"]) for i in range(len(at))], want[:, :4], rtol=0, atol=1e-12)
 
 
+def test_closer_points_are_found_within_the_radius_only():
+    rng = np.random.default_rng(6)
+    points = pd.DataFrame({"id": [f"p{i:03}" for i in range(700)], "point": list(rng.normal(size=(700, 6)) + 1e4)})
+    queries = pd.DataFrame({"id": [f"q{i:03}" for i in range(300)], "point": list(rng.normal(size=(300, 6)) + 1e4)})
+    square = sum((np.stack(queries.point)[:, i, None] - np.stack(points.point)[None, :, i]) ** 2 for i in range(6))
+    # the radius of each third query is exactly its distance to a point, that of others has room for all or for none
+    queries["radius"] = [np.sort(row)[2] if i % 3 == 0 else np.inf if i % 3 == 1 else row.min() / 2 for i, row in enumerate(square)]
+    got = nearest.closer(queries, points, 5)
+    want = [(f"q{i:03}", f"p{j:03}", row[j]) for i, row in enumerate(square) for j in np.argsort(row)[:(3, 5, 0)[i % 3]]]
+    assert list(got.itertuples(index=False, name=None)) == want
+
+
 def test_similar_tracks_with_equal_features_and_copies(spark):
     same = [(f"s{i}", 0.5) for i in range(9)]
     rows = [(i, *[v] * 6) for i, v in [*same, same[0], ("far", 0.9), ("near", 0.6), ("gone", None)]]
