@@ -142,15 +142,19 @@ def join_salted(left: DataFrame, right: DataFrame, on: str, hot_keys: Sequence[o
     return salted_left.join(salted_right, [on, "_salt"], how).drop("_salt")
 
 
-def pairs_within_groups(rows: DataFrame, group: str, item: str, part_rows: int = 1000) -> DataFrame:
+def pairs_within_groups(rows: DataFrame, group: str, item: str, part_rows: int = 1000,
+                        tasks: int | None = None) -> DataFrame:
     """Every pair of different items of a group once: ``group``, ``a``, ``b`` with a < b.
 
     ``rows`` holds each item of a group once. A group of n items is cut into
     ``n / part_rows`` parts by a hash; an item meets its group once for each part, in
-    its own task, so a very large group is spread over many tasks.
+    its own task, so a very large group is spread over many tasks. With
+    ``tasks``, the pairs are found in that many tasks, however small their input is.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     sized = rows.join(sizes, group).withColumn("_parts", F.ceil(F.col("_n") / part_rows).cast("int"))
     left = sized.select(group, F.col(item).alias("a"), F.pmod(F.xxhash64(item), "_parts").cast("int").alias("_part"))
     right = sized.select(group, F.col(item).alias("b"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    if tasks is not None:
+        left, right = (side.repartition(tasks, group, "_part") for side in (left, right))
     return left.join(right, [group, "_part"]).where("a < b").select(group, "a", "b")

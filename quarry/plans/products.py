@@ -7,23 +7,35 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quarry.operators.joins import pairs_within_groups
 from quarry.operators.windows import neighbour_value, top_n_per_group
 from quarry.plans.events import PARSED_MARKET_EVENTS_SQL, load_events
+from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
 
+#: Pairs that one task finds or ranks, about.
+TASK_PAIRS = 1_000_000
+
+
 def also_viewed_products(events: DataFrame, top: int = 5) -> DataFrame:
     """For each product, the ``top`` products most often viewed in the same session.
 
     Views without a session are left out; further views of a product in a session add
     nothing. Ties go to the smaller product id. Pairs are counted once and then read in
-    both directions; long sessions are spread over tasks.
+    both directions; long sessions are spread over tasks. The lengths of all sessions tell
+    how many pairs there can be, and so how many tasks find and rank them.
     """
     views = (events.where((F.col("event_type") == "view") & F.col("user_session").isNotNull())
              .select("user_session", "product_id").distinct())
-    together = (pairs_within_groups(views, "user_session", "product_id")
+    folder = run_folder(events.sparkSession, "also_viewed_products")
+    views.write.parquet(folder)
+    views = events.sparkSession.read.schema(views.schema).parquet(folder)
+    pairs = views.groupBy("user_session").count().agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] or 0
+    tasks = -(-pairs // TASK_PAIRS) or 1
+    together = (pairs_within_groups(views, "user_session", "product_id", tasks=tasks)
                 .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions")))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
                     F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id")))
-    both = together.select(F.explode(sides).alias("p"), "sessions").select("p.*", "sessions")
+    both = (together.select(F.explode(sides).alias("p"), "sessions").select("p.*", "sessions")
+            .repartition(tasks, "product_id"))
     ranked = top_n_per_group(both, "product_id", [F.desc("sessions"), F.asc("other_product_id")], top)
     return ranked.select("product_id", "rank", "other_product_id", "sessions")
 

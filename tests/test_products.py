@@ -74,6 +74,15 @@ def test_closer_points_are_found_within_the_radius_only():
     assert list(got.itertuples(index=False, name=None)) == want
 
 
+def test_tasks_that_rank_viewed_products_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(products, "TASK_PAIRS", 50)
+    views = [("view", f"s{s}", p) for s in range(10) for p in range(s, s + 6)]
+    got = products.also_viewed_products(spark.createDataFrame(views, "event_type string, user_session string, product_id long"))
+    assert got.rdd.getNumPartitions() == 6
+    assert [tuple(r)[1:] for r in sorted(got.where("product_id = 5").collect())] == [
+        (1, 4, 5), (2, 6, 5), (3, 3, 4), (4, 7, 4), (5, 2, 3)]
+
+
 def test_similar_tracks_with_equal_features_and_copies(spark):
     same = [(f"s{i}", 0.5) for i in range(9)]
     rows = [(i, *[v] * 6) for i, v in [*same, same[0], ("far", 0.9), ("near", 0.6), ("gone", None)]]
