@@ -7,6 +7,9 @@ resumes where it left off without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +18,24 @@ from quarry.plans.rollup import ROLLUP_COLUMNS
 from quarry.sources.schemas import EVENT_TYPES_DAILY, MARKET_EVENTS
 from quarry.streaming.partials import file_stream, partials_batch_writer
 
+#: Bytes of arrived files that one task of the ingest reads.
+TASK_BYTES = 32 << 20
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, a task reads about ``TASK_BYTES``, or one file that cannot be split.
+
+    Batches of a stream follow the session's setting of the moment; it gets its own back.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, f"{TASK_BYTES}b")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw events as a stream of arriving Parquet files, oldest first.
@@ -49,9 +70,14 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, table_path: str, r
 
 def ingest_stream(spark: SparkSession, source_dir: str, table_path: str, rejects_path: str,
                   checkpoint_dir: str) -> DataFrame:
-    """Run the streaming ingest over everything that has arrived; return the table."""
-    for q in start_ingest_stream(spark, source_dir, table_path, rejects_path, checkpoint_dir):
-        q.awaitTermination()
+    """Run the streaming ingest over everything that has arrived; return the table.
+
+    A task sorts its events by day before it writes them, so tasks are kept small
+    however much has arrived.
+    """
+    with small_tasks(spark):
+        for q in start_ingest_stream(spark, source_dir, table_path, rejects_path, checkpoint_dir):
+            q.awaitTermination()
     return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
 
 

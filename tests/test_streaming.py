@@ -39,6 +39,18 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
     assert spark.read.schema(MARKET_EVENTS).parquet(str(tmp_path / "r")).count() == 2
 
 
+def test_ingest_tasks_stay_small_however_much_has_arrived(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(market_stream, "TASK_BYTES", 1 << 20)
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    src = str(tmp_path / "src")
+    for _ in range(24):
+        _drop(_events(spark).where("event_time like '2023-%'").limit(1), src, 1)
+    got = market_stream.ingest_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "cp"))
+    assert got.count() == len(list((tmp_path / "t").rglob("*.parquet"))) == 24
+    assert spark.conf.get(name) == before
+
+
 def test_call_count_stream_equals_batch(spark, tmp_path):
     src, out, state, cp = (str(tmp_path / p) for p in ("src", "out", "state", "cp"))
     lines = _lines(spark)
