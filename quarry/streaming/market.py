@@ -18,7 +18,7 @@ from quarry.plans.rollup import ROLLUP_COLUMNS
 from quarry.sources.schemas import EVENT_TYPES_DAILY, MARKET_EVENTS
 from quarry.streaming.partials import file_stream, partials_batch_writer
 
-#: Bytes of arrived files that one task of the ingest reads.
+#: Bytes of arrived files that one task reads.
 TASK_BYTES = 32 << 20
 
 
@@ -110,6 +110,10 @@ def start_event_types_daily_stream(spark: SparkSession, source_dir: str, rollup_
 
 def event_types_daily_stream(spark: SparkSession, source_dir: str, rollup_path: str,
                              state_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Run the streaming rollup over everything that has arrived; return it."""
-    start_event_types_daily_stream(spark, source_dir, rollup_path, state_dir, checkpoint_dir).awaitTermination()
+    """Run the streaming rollup over everything that has arrived; return it.
+
+    A task counts its events in memory first, so tasks are kept small here too.
+    """
+    with small_tasks(spark):
+        start_event_types_daily_stream(spark, source_dir, rollup_path, state_dir, checkpoint_dir).awaitTermination()
     return spark.read.schema(EVENT_TYPES_DAILY).parquet(rollup_path).select(*ROLLUP_COLUMNS)

@@ -51,6 +51,18 @@ def test_ingest_tasks_stay_small_however_much_has_arrived(spark, tmp_path, monke
     assert spark.conf.get(name) == before
 
 
+def test_rollup_tasks_stay_small_however_much_has_arrived(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(market_stream, "TASK_BYTES", 1 << 20)
+    tasks, reduce = [], market_stream._reduce_events
+    monkeypatch.setattr(market_stream, "_reduce_events", lambda batch: tasks.append(batch.rdd.getNumPartitions()) or reduce(batch))
+    src, out, state, cp = (str(tmp_path / p) for p in ("src", "out", "state", "cp"))
+    _drop(_events(spark).repartition(1), src, 1)
+    for _ in range(23):
+        _drop(_events(spark).limit(1), src, 1)
+    market_stream.event_types_daily_stream(spark, src, out, state, cp)
+    assert tasks == [24]
+
+
 def test_call_count_stream_equals_batch(spark, tmp_path):
     src, out, state, cp = (str(tmp_path / p) for p in ("src", "out", "state", "cp"))
     lines = _lines(spark)
