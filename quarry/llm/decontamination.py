@@ -220,6 +220,7 @@ def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     def keys(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: word_keys(t.encode()))
 
+    keys = keys.asNondeterministic()  # else the filter below splits every text a second time
     items = kept(benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
                  .withColumn("words", keys("text")).where(F.exists("words", lambda w: F.octet_length(w) > 0)))
     count, mean = items.agg(F.count("*"), F.avg(F.size("words"))).first()

@@ -143,6 +143,8 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t.encode(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
+    # else the join's check for nulls works out every fingerprint a second time, in a second Python worker
+    bits = bits.asNondeterministic()
     rows = docs.select(F.struct(*docs.columns).alias("doc"), lowest.alias("id"),
                        bits(F.coalesce("text", F.lit(""))).alias("bits"))
     place = F.row_number().over(Window.partitionBy("id", "bits").orderBy("id"))

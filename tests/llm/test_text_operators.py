@@ -113,6 +113,11 @@ def test_simhash_groups_equal_brute_force(docs):
     assert stay.columns == docs.columns and stay.count() == len({tuple(near) for near in linked})
 
 
+def test_fingerprints_are_worked_out_once_for_each_row(docs, capsys):
+    simhash.one_of_each(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 1
+
+
 def test_repeated_passages_equal_brute_force(docs):
     texts = [(i, t.split()) for i, t in as_bytes(docs)]
     seen = Counter(tuple(w[j:j + 35]) for _, w in texts for j in range(len(w) - 34))
