@@ -22,6 +22,10 @@ from pyspark.sql.types import StructType
 
 from quarry.session import shared_root
 
+#: Bytes of files, and of shuffled rows, that one task of a table write reads. Sorted or
+#: counted in memory, compressed rows take many times that.
+FILE_BYTES, SHUFFLE_BYTES = 16 << 20, 8 << 20
+
 
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
@@ -55,12 +59,15 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], fmt: st
 
     A rebalance on the partition columns lets adaptive execution cut a large
     partition into several evenly sized files and merge small ones, instead
-    of sending each partition value to a single task.
+    of sending each partition value to a single task. Tasks stay small however
+    large ``df`` is, as each sorts its rows by partition.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(*cols).format(fmt).save(path))
+    with (session_conf(df.sparkSession, "spark.sql.files.maxPartitionBytes", f"{FILE_BYTES}b"),
+          session_conf(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{SHUFFLE_BYTES}b")):
+        (df.hint("rebalance", *cols).write.mode("overwrite")
+           .option("partitionOverwriteMode", "static")
+           .partitionBy(*cols).format(fmt).save(path))
 
 
 def overwrite_partitions_at(df: DataFrame, path: str, by: str | Sequence[str], fmt: str = "parquet") -> None:

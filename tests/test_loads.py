@@ -191,3 +191,12 @@ def test_region_count_files_rerun_replaces_only_written_slices(spark, tmp_path):
     assert after == {("MSK", 1): 5, ("SPB", 2): 1, ("KHB", 4): 1}
     header = open(next((tmp_path / "counts").glob("region=MSK/date=*/*.csv"))).readline().strip()
     assert header == "user_id,count"
+
+
+def test_a_large_partition_is_written_by_several_small_tasks(spark, tmp_path):
+    rows = spark.range(0, 2_000_000, 1, 8).select(F.lit(1).alias("day"), F.rand(1).alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    tables.write_partitioned(rows, str(tmp_path / "t"), "day")
+    assert len(list((tmp_path / "t" / "day=1").glob("*.parquet"))) > 1
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2_000_000
