@@ -41,6 +41,14 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, tasks stay small however large the table is that is written."""
+    with (session_conf(spark, "spark.sql.files.maxPartitionBytes", f"{FILE_BYTES}b"),
+          session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{SHUFFLE_BYTES}b")):
+        yield
+
+
 def ensure_database(spark: SparkSession, table: str) -> None:
     """Create the database part of ``db.table`` if it does not exist."""
     parts = table.split(".")
@@ -63,8 +71,7 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], fmt: st
     large ``df`` is, as each sorts its rows by partition.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    with (session_conf(df.sparkSession, "spark.sql.files.maxPartitionBytes", f"{FILE_BYTES}b"),
-          session_conf(df.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{SHUFFLE_BYTES}b")):
+    with small_tasks(df.sparkSession):
         (df.hint("rebalance", *cols).write.mode("overwrite")
            .option("partitionOverwriteMode", "static")
            .partitionBy(*cols).format(fmt).save(path))
@@ -76,9 +83,10 @@ def overwrite_partitions_at(df: DataFrame, path: str, by: str | Sequence[str], f
     Other partitions stay as they are, and an empty ``df`` changes nothing.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).format(fmt).save(path))
+    with small_tasks(df.sparkSession):
+        (df.hint("rebalance", *cols).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*cols).format(fmt).save(path))
 
 
 def create_partitioned_table(spark: SparkSession, table: str, schema: StructType,
@@ -144,7 +152,8 @@ def _balanced(df: DataFrame, version: str) -> DataFrame:
 def append_partitions(df: DataFrame, table: str) -> None:
     """Append rows to a partitioned catalog table."""
     version = current_version(df.sparkSession, table)
-    _balanced(df, version).write.insertInto(version, overwrite=False)
+    with small_tasks(df.sparkSession):
+        _balanced(df, version).write.insertInto(version, overwrite=False)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
@@ -154,7 +163,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     dynamic ``insertInto`` keeps them.
     """
     spark = df.sparkSession
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), small_tasks(spark):
         version = current_version(spark, table)
         _balanced(df, version).write.insertInto(version, overwrite=True)
 
@@ -189,7 +198,8 @@ def replace_slices(df: DataFrame, table: str, replaced: Callable[[dict[str, str
     old = current_version(spark, table)
     by = partition_columns(spark, old)
     new = _create_version(spark, table, spark.table(old).schema, by)
-    _balanced(df, new).write.insertInto(new, overwrite=False)
+    with small_tasks(spark):
+        _balanced(df, new).write.insertInto(new, overwrite=False)
     written = _partition_folders(spark, new, len(by))
     held = [f"{_partition_spec(values)} LOCATION {_literal(folder)}"
             for parts, folder in _partition_folders(spark, old, len(by)).items()
